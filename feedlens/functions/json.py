@@ -22,11 +22,11 @@ INT64 = (-(2**63), 2**63 - 1)
 
 
 def _first_char(text: Column) -> Column:
-    return F.substring(F.ltrim(text, _JSON_WS), 1, 1)
+    return F.substring(F.ltrim(text, F.lit(_JSON_WS)), 1, 1)
 
 
 def _last_char(text: Column) -> Column:
-    return F.substring(F.rtrim(text, _JSON_WS), -1, 1)
+    return F.substring(F.rtrim(text, F.lit(_JSON_WS)), -1, 1)
 
 
 def parse(text: Column) -> Column:

@@ -7,7 +7,7 @@ the job's docstring.
 
 from __future__ import annotations
 
-from feedlens.plans import analyses
+from feedlens.plans import analyses, capture_log
 
 JOBS = {
     "load_stopwords": analyses.load_stopwords,
@@ -24,4 +24,16 @@ JOBS = {
     "top_keywords": analyses.top_keywords,
     "top_velocity": analyses.top_velocity,
     "top_domains": analyses.top_domains,
+    "check_bronze_contract": capture_log.check_bronze_contract,
+    "normalise_stories": capture_log.normalise_stories,
+    "normalise_comments": capture_log.normalise_comments,
+    "snapshots_from_bronze_merge": capture_log.snapshots_from_bronze_merge,
+    "comments_from_bronze_merge": capture_log.comments_from_bronze_merge,
+    "bronze_dedup": capture_log.bronze_dedup,
+    "bronze_replay_report": capture_log.bronze_replay_report,
+    "first_arrival_per_key": capture_log.first_arrival_per_key,
+    "scan_poll": capture_log.scan_poll,
+    "extract_domain": capture_log.extract_domain,
+    "comment_edit_log": capture_log.comment_edit_log,
+    "deleted_comments": capture_log.deleted_comments,
 }
