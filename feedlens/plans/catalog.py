@@ -7,7 +7,7 @@ the job's docstring.
 
 from __future__ import annotations
 
-from feedlens.plans import analyses, capture_log
+from feedlens.plans import analyses, capture_log, ingest
 
 JOBS = {
     "load_stopwords": analyses.load_stopwords,
@@ -36,4 +36,14 @@ JOBS = {
     "extract_domain": capture_log.extract_domain,
     "comment_edit_log": capture_log.comment_edit_log,
     "deleted_comments": capture_log.deleted_comments,
+    "read_responses": ingest.read_responses,
+    "response_rejects": ingest.response_rejects,
+    "parse_listings": ingest.parse_listings,
+    "decode_items": ingest.decode_items,
+    "select_stories": ingest.select_stories,
+    "expand_comments": ingest.expand_comments,
+    "capture_responses_to_bronze": ingest.capture_responses_to_bronze,
+    "missing_item_responses": ingest.missing_item_responses,
+    "poll_coverage": ingest.poll_coverage,
+    "story_listing_dwell": ingest.story_listing_dwell,
 }
