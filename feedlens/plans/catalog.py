@@ -7,7 +7,7 @@ the job's docstring.
 
 from __future__ import annotations
 
-from feedlens.plans import analyses, capture_log, ingest
+from feedlens.plans import analyses, capture_log, history, ingest
 
 JOBS = {
     "load_stopwords": analyses.load_stopwords,
@@ -46,4 +46,21 @@ JOBS = {
     "missing_item_responses": ingest.missing_item_responses,
     "poll_coverage": ingest.poll_coverage,
     "story_listing_dwell": ingest.story_listing_dwell,
+    "story_score_deltas": history.story_score_deltas,
+    "score_drops": history.score_drops,
+    "title_changes": history.title_changes,
+    "listing_overlap": history.listing_overlap,
+    "url_losses": history.url_losses,
+    "story_lifetime": history.story_lifetime,
+    "author_activity": history.author_activity,
+    "thread_coverage": history.thread_coverage,
+    "orphan_comments": history.orphan_comments,
+    "late_comments": history.late_comments,
+    "comment_capture_latency": history.comment_capture_latency,
+    "keyword_daily_counts": history.keyword_daily_counts,
+    "domain_daily_counts": history.domain_daily_counts,
+    "keyword_cooccurrence": history.keyword_cooccurrence,
+    "stopword_candidates": history.stopword_candidates,
+    "hot_thread_keywords": history.hot_thread_keywords,
+    "domain_velocity": history.domain_velocity,
 }

@@ -62,11 +62,12 @@ def rows(pdf: pd.DataFrame, columns: list[str]) -> Counter:
 
 def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
     """Assert the Spark result and the SQL result hold the same rows; return the count."""
-    expected = con.sql(sql).df()
+    rel = con.sql(sql)
+    expected_cols = list(rel.columns)
+    expected = Counter(tuple(_canon(x) for x in rec) for rec in rel.fetchall())
     got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    cols = list(got.columns)
-    a, b = rows(got, cols), rows(expected, cols)
+    assert list(got.columns) == expected_cols, (list(got.columns), expected_cols)
+    a, b = rows(got, list(got.columns)), expected
     if a != b:
         only_spark = list((a - b).elements())[:5]
         only_sql = list((b - a).elements())[:5]
