@@ -7,7 +7,7 @@ the job's docstring.
 
 from __future__ import annotations
 
-from feedlens.plans import analyses, capture_log, history, ingest
+from feedlens.plans import analyses, capture_log, history, ingest, sketches
 
 JOBS = {
     "load_stopwords": analyses.load_stopwords,
@@ -63,4 +63,9 @@ JOBS = {
     "stopword_candidates": history.stopword_candidates,
     "hot_thread_keywords": history.hot_thread_keywords,
     "domain_velocity": history.domain_velocity,
+    "poll_summary": history.poll_summary,
+    "approx_distinct_commenters": sketches.approx_distinct_commenters,
+    "approx_domain_authors": sketches.approx_domain_authors,
+    "approx_keyword_heavy_hitters": sketches.approx_keyword_heavy_hitters,
+    "approx_velocity_quantiles": sketches.approx_velocity_quantiles,
 }

@@ -308,3 +308,30 @@ def domain_velocity(spark: SparkSession, tables_dir: str, as_of: dt.datetime = D
         F.max("points_per_hour").alias("max_pph"),
         F.avg("comments_per_hour").alias("mean_cph"),
     )
+
+
+def poll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per poll: snapshots stored, comments first seen, raw rows and distinct raw captures.
+
+    The three tables are reduced to per-poll counts in their own partial
+    aggregates, stacked, and summed in one shuffle by poll.
+    """
+    t = FeedTables(spark, tables_dir)
+    zero = F.lit(0).cast("bigint")
+    snaps = t.story_snapshots.groupBy("poll_id").agg(
+        F.max("polled_at").alias("polled_at"), F.count(F.lit(1)).alias("snapshots")
+    ).select("poll_id", "polled_at", "snapshots", zero.alias("new_comments"), zero.alias("bronze_rows"), zero.alias("bronze_distinct"))
+    comments = t.comments.groupBy(F.col("first_poll_id").alias("poll_id")).agg(
+        F.max("first_seen_at").alias("polled_at"), F.count(F.lit(1)).alias("new_comments")
+    ).select("poll_id", "polled_at", zero.alias("snapshots"), "new_comments", zero.alias("bronze_rows"), zero.alias("bronze_distinct"))
+    captures = t.bronze_items.groupBy("poll_id", "ingest_seq").agg(
+        F.max("polled_at").alias("polled_at"), F.count(F.lit(1)).alias("copies")
+    )
+    bronze = captures.groupBy("poll_id").agg(
+        F.max("polled_at").alias("polled_at"), F.sum("copies").alias("bronze_rows"), F.count(F.lit(1)).alias("bronze_distinct")
+    ).select("poll_id", "polled_at", zero.alias("snapshots"), zero.alias("new_comments"), "bronze_rows", "bronze_distinct")
+    stacked = snaps.unionByName(comments).unionByName(bronze)
+    return stacked.groupBy("poll_id").agg(
+        F.max("polled_at").alias("polled_at"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("snapshots", "new_comments", "bronze_rows", "bronze_distinct")],
+    )
