@@ -7,7 +7,7 @@ the job's docstring.
 
 from __future__ import annotations
 
-from feedlens.plans import analyses, capture_log, history, ingest, sketches
+from feedlens.plans import analyses, backfill, capture_log, history, ingest, sketches
 
 JOBS = {
     "load_stopwords": analyses.load_stopwords,
@@ -68,4 +68,9 @@ JOBS = {
     "approx_domain_authors": sketches.approx_domain_authors,
     "approx_keyword_heavy_hitters": sketches.approx_keyword_heavy_hitters,
     "approx_velocity_quantiles": sketches.approx_velocity_quantiles,
+    "gold_backfill_domains": backfill.gold_backfill_domains,
+    "gold_backfill_velocity": backfill.gold_backfill_velocity,
+    "gold_backfill_keywords": backfill.gold_backfill_keywords,
+    "rising_streaks": backfill.rising_streaks,
+    "keyword_top5_history": backfill.keyword_top5_history,
 }
