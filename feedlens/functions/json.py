@@ -90,12 +90,19 @@ def lenient_int(fv: Column, bounds: tuple[int, int] = INT64) -> Column:
 
     Null for anything else, including absent and JSON-null fields.
     """
-    kind = json_type(fv)
-    text = F.try_variant_get(fv, "$", "string")
-    n = (
-        F.when(kind == "BIGINT", F.try_variant_get(fv, "$", "bigint"))
-        .when((kind == "STRING") & text.rlike(NUMERIC_STRING), text.try_cast("bigint"))
+    n = lenient_long(json_type(fv), F.try_variant_get(fv, "$", "string"))
+    return F.when(_in_range(n, bounds), n)
+
+
+def lenient_long(kind: Column, text: Column) -> Column:
+    """:func:`lenient_int` over a field's precomputed type name and text, unbounded."""
+    return F.when(kind == "BIGINT", text.try_cast("bigint")).when(
+        (kind == "STRING") & text.rlike(NUMERIC_STRING), text.try_cast("bigint")
     )
+
+
+def fits(n: Column, bounds: tuple[int, int]) -> Column:
+    """``n`` where it lies within ``bounds``, else null."""
     return F.when(_in_range(n, bounds), n)
 
 

@@ -100,16 +100,16 @@ ITEM_TYPES = {
 }
 
 
-def _typed(v: Column, name: str, kind: str) -> Column:
-    fv = J.field(v, name)
+def _typed(fv: Column, kind_name: Column, kind: str) -> Column:
+    """A field's value when its JSON type matches ``kind``, else null."""
     if kind == "string":
-        return J.strict_string(fv)
+        return F.when(kind_name == "STRING", F.try_variant_get(fv, "$", "string"))
     if kind == "long":
-        return J.strict_int(fv)
+        return F.when(kind_name == "BIGINT", F.try_variant_get(fv, "$", "bigint"))
     if kind == "int":
-        return J.strict_int(fv, J.INT32).cast("int")
+        return J.fits(F.when(kind_name == "BIGINT", F.try_variant_get(fv, "$", "bigint")), J.INT32).cast("int")
     if kind == "boolean":
-        return J.strict_bool(fv)
+        return F.when(kind_name == "BOOLEAN", F.try_variant_get(fv, "$", "boolean"))
     return J.strict_long_array(fv)
 
 
@@ -119,20 +119,28 @@ def decode_items(accepted_responses: DataFrame) -> DataFrame:
     A body decodes when it is a JSON object with an integer ``id`` and every
     other known key is absent, JSON null, or of its type; unknown keys are
     ignored.  Absent keys give null; an absent ``kids`` is null, not empty.
-    Numeric strings are not integers here.
+    Numeric strings are not integers here.  Fields are read in stages (raw
+    field, its type, its typed value) so each is computed once per row.
     """
     items = _with_body(accepted_responses.where(F.col("kind") == "item"))
-    v = F.col("_v")
-    ok = J.is_object(F.col("body"), v) & J.strict_int(J.field(v, "id")).isNotNull()
-    for name, kind in ITEM_TYPES.items():
-        ok = ok & (~J.present(J.field(v, name)) | _typed(v, name, kind).isNotNull())
-    fields = [_typed(v, name, kind).alias(name) for name, kind in ITEM_TYPES.items()]
-    decoded = items.where(ok).select(
-        "poll_id", F.col("item_id").alias("path_id"), J.strict_int(J.field(v, "id")).alias("id"), *fields
+    items = items.where(J.is_object(F.col("body"), F.col("_v")))
+    names = ["id", *ITEM_TYPES]
+    raw = items.select("poll_id", "item_id", *[J.field(F.col("_v"), n).alias(f"_f_{n}") for n in names])
+    typed = raw.select(
+        "*", *[J.json_type(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in names]
+    ).select(
+        "poll_id",
+        "item_id",
+        *[J.present(F.col(f"_f_{n}")).alias(f"_p_{n}") for n in ITEM_TYPES],
+        _typed(F.col("_f_id"), F.col("_k_id"), "long").alias("id"),
+        *[_typed(F.col(f"_f_{n}"), F.col(f"_k_{n}"), kind).alias(n) for n, kind in ITEM_TYPES.items()],
     )
-    return decoded.select(
-        "poll_id", "path_id", "id", "type", "by", "time", "text", "dead", "deleted", "parent", "kids",
-        "url", "score", "title", "descendants",
+    ok = F.col("id").isNotNull()
+    for name in ITEM_TYPES:
+        ok = ok & (~F.col(f"_p_{name}") | F.col(name).isNotNull())
+    return typed.where(ok).select(
+        "poll_id", F.col("item_id").alias("path_id"), "id", "type", "by", "time", "text", "dead", "deleted",
+        "parent", "kids", "url", "score", "title", "descendants",
     )
 
 

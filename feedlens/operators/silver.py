@@ -24,38 +24,76 @@ REASONS = ("bad_json", "not_object", "missing_title", "missing_time", "missing_p
 _NUMBER_FIELDS = {"time": J.INT64, "parent": J.INT64, "score": J.INT32, "descendants": J.INT32}
 
 
-def with_payload(df: DataFrame, col: str = "raw_json") -> DataFrame:
-    """Add ``_v``, the parsed payload (null when not valid JSON), and ``_obj``."""
-    v = J.parse(F.col(col))
-    return df.withColumn("_v", v).withColumn("_obj", J.is_object(F.col(col), F.col("_v")))
+def with_payload(df: DataFrame, col: str = "raw_json", fields: tuple[str, ...] = ()) -> DataFrame:
+    """Parse ``col`` once and expose what the checks and field readers need.
+
+    Adds ``_v`` (the parsed payload, null when not valid JSON) and ``_obj``.
+    For each name in ``fields`` adds ``_f_<name>`` (the raw field),
+    ``_p_<name>`` (present and not JSON null), ``_s_<name>`` (its text) and
+    ``_k_<name>`` (its JSON type).  Each is computed once, in its own stage,
+    so later expressions reference columns instead of re-reading the payload.
+    """
+    out = df.withColumn("_v", J.parse(F.col(col)))
+    out = out.withColumn("_obj", J.is_object(F.col(col), F.col("_v")))
+    if not fields:
+        return out
+    out = out.select("*", *[J.field(F.col("_v"), f).alias(f"_f_{f}") for f in fields])
+    return out.select(
+        "*",
+        *[J.present(F.col(f"_f_{f}")).alias(f"_p_{f}") for f in fields],
+        *[F.try_variant_get(F.col(f"_f_{f}"), "$", "string").alias(f"_s_{f}") for f in fields],
+        *[J.json_type(F.col(f"_f_{f}")).alias(f"_k_{f}") for f in fields],
+    )
+
+
+_PAYLOAD_FIELDS = ("title", "url", "by", "text", "time", "parent", "score", "descendants")
+
+
+def _with_numbers(df: DataFrame) -> DataFrame:
+    """Add ``_n_<name>``: the lenient integer value of each number field, within its column's range."""
+    nums = [
+        J.fits(J.lenient_long(F.col(f"_k_{name}"), F.col(f"_s_{name}")), bounds).alias(f"_n_{name}")
+        for name, bounds in _NUMBER_FIELDS.items()
+    ]
+    return df.select("*", *nums)
 
 
 def _number_ok(name: str) -> Column:
-    fv = J.field(F.col("_v"), name)
-    n = J.lenient_int(fv, _NUMBER_FIELDS[name])
-    ok = n.isNotNull()
+    ok = F.col(f"_n_{name}").isNotNull()
     if name == "time":
-        ok = ok & (F.abs(n) <= F.lit(_MAX_EPOCH_SECONDS))
-    return ~J.present(fv) | ok
+        ok = ok & (F.abs(F.col("_n_time")) <= F.lit(_MAX_EPOCH_SECONDS))
+    return ~F.col(f"_p_{name}") | ok
 
 
 def reject_reason(entity_type: Column, check_numbers: tuple[str, ...] = ("time", "parent", "score", "descendants")) -> Column:
-    """The first reason a parsed payload (``_v``, ``_obj``) cannot be stored, or null."""
-    v = F.col("_v")
+    """The first reason a prepared payload cannot be stored, or null.
+
+    Expects the columns of :func:`with_payload` (with all payload fields)
+    and of ``_with_numbers``.
+    """
     is_story, is_comment = entity_type == "story", entity_type == "comment"
     numbers_ok = F.lit(True)
     for name in check_numbers:
         numbers_ok = numbers_ok & _number_ok(name)
     return (
-        F.when(v.isNull(), "bad_json")
+        F.when(F.col("_v").isNull(), "bad_json")
         .when(~F.col("_obj"), "not_object")
-        .when(is_story & ~J.present(J.field(v, "title")), "missing_title")
-        .when(~J.present(J.field(v, "time")), "missing_time")
-        .when(is_comment & ~J.present(J.field(v, "parent")), "missing_parent")
+        .when(is_story & ~F.col("_p_title"), "missing_title")
+        .when(~F.col("_p_time"), "missing_time")
+        .when(is_comment & ~F.col("_p_parent"), "missing_parent")
         .when(~numbers_ok, "bad_number")
     )
 
 
+def prepared(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with the parsed payload, its fields and its numbers."""
+    return _with_numbers(with_payload(bronze, fields=_PAYLOAD_FIELDS))
+
+
+def _drop_work(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
+
+
 def check_contract(bronze: DataFrame, strict: bool = False) -> DataFrame:
     """One row per captured payload with the first reason it cannot be stored.
 
@@ -63,7 +101,7 @@ def check_contract(bronze: DataFrame, strict: bool = False) -> DataFrame:
     are checked once.  With ``strict``, evaluating the result fails on the
     first rejected row.
     """
-    rows = with_payload(bronze.dropDuplicates(["ingest_seq"]))
+    rows = prepared(bronze.dropDuplicates(["ingest_seq"]))
     out = rows.select("ingest_seq", "entity_type", "entity_id", "poll_id", reject_reason(F.col("entity_type")).alias("reason"))
     if strict:
         out = fail_on_reject(out, "ingest_seq")
@@ -79,31 +117,29 @@ def fail_on_reject(checked: DataFrame, key: str) -> DataFrame:
 
 
 def _story_fields() -> list[Column]:
-    v = F.col("_v")
-    url = J.as_string(v, "url")
+    url = F.col("_s_url")
     return [
         F.col("entity_id").alias("story_id"),
         "poll_id",
         "polled_at",
-        J.as_string(v, "title").alias("title"),
+        F.col("_s_title").alias("title"),
         url.alias("url"),
         extract_domain(url).alias("domain"),
-        J.as_string(v, "by").alias("author"),
-        F.coalesce(J.lenient_int(J.field(v, "score"), J.INT32), F.lit(0)).cast("int").alias("score"),
-        F.coalesce(J.lenient_int(J.field(v, "descendants"), J.INT32), F.lit(0)).cast("int").alias("comment_count"),
+        F.col("_s_by").alias("author"),
+        F.coalesce(F.col("_n_score"), F.lit(0)).cast("int").alias("score"),
+        F.coalesce(F.col("_n_descendants"), F.lit(0)).cast("int").alias("comment_count"),
         F.col("source_listing").alias("story_type"),
-        F.timestamp_seconds(J.lenient_int(J.field(v, "time"))).alias("submitted_at"),
+        F.timestamp_seconds(F.col("_n_time")).alias("submitted_at"),
     ]
 
 
 def _comment_fields() -> list[Column]:
-    v = F.col("_v")
     return [
         F.col("entity_id").alias("comment_id"),
-        J.lenient_int(J.field(v, "parent")).alias("story_id"),
-        J.as_string(v, "by").alias("author"),
-        J.as_string(v, "text").alias("text"),
-        F.timestamp_seconds(J.lenient_int(J.field(v, "time"))).alias("submitted_at"),
+        F.col("_n_parent").alias("story_id"),
+        F.col("_s_by").alias("author"),
+        F.col("_s_text").alias("text"),
+        F.timestamp_seconds(F.col("_n_time")).alias("submitted_at"),
         F.col("poll_id").alias("first_poll_id"),
         F.col("polled_at").alias("first_seen_at"),
     ]
@@ -119,19 +155,19 @@ def story_rows(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(rows, rejects)``; rows keep ``ingest_seq`` for ordering, rejects
     carry the bronze row with a ``reason``.
     """
-    parsed = with_payload(bronze.where(F.col("entity_type") == "story"))
+    parsed = prepared(bronze.where(F.col("entity_type") == "story"))
     parsed = parsed.withColumn("reason", reject_reason(F.col("entity_type"), STORY_CHECKS))
     good = parsed.where(F.col("reason").isNull()).select("ingest_seq", *_story_fields())
-    bad = parsed.where(F.col("reason").isNotNull()).drop("_v", "_obj")
+    bad = _drop_work(parsed.where(F.col("reason").isNotNull()))
     return good, bad
 
 
 def comment_rows(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed comment rows and rejects, before any de-duplication."""
-    parsed = with_payload(bronze.where(F.col("entity_type") == "comment"))
+    parsed = prepared(bronze.where(F.col("entity_type") == "comment"))
     parsed = parsed.withColumn("reason", reject_reason(F.col("entity_type"), COMMENT_CHECKS))
     good = parsed.where(F.col("reason").isNull()).select("ingest_seq", *_comment_fields())
-    bad = parsed.where(F.col("reason").isNotNull()).drop("_v", "_obj")
+    bad = _drop_work(parsed.where(F.col("reason").isNotNull()))
     return good, bad
 
 

@@ -7,7 +7,8 @@ the job's docstring.
 
 from __future__ import annotations
 
-from feedlens.plans import analyses, backfill, capture_log, history, ingest, sketches
+from feedlens.plans import analyses, backfill, capture_log, history, ingest, poll, sketches
+from feedlens.streaming import feeds
 
 JOBS = {
     "load_stopwords": analyses.load_stopwords,
@@ -73,4 +74,12 @@ JOBS = {
     "gold_backfill_keywords": backfill.gold_backfill_keywords,
     "rising_streaks": backfill.rising_streaks,
     "keyword_top5_history": backfill.keyword_top5_history,
+    "run_poll": poll.run_poll_job,
+    "gold_rerun_insert_if_absent": poll.gold_rerun_insert_if_absent,
+    "stream_capture": feeds.stream_capture,
+    "stream_snapshots_from_bronze": feeds.stream_snapshots_from_bronze,
+    "stream_comments_from_bronze": feeds.stream_comments_from_bronze,
+    "stream_keyword_totals": feeds.stream_keyword_totals,
+    "stream_domain_totals": feeds.stream_domain_totals,
+    "run_stream": feeds.run_stream,
 }

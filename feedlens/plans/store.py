@@ -99,6 +99,11 @@ class FeedStore:
             out = out.unionByName(p)
         return out
 
+    def appended(self, name: str) -> DataFrame:
+        """Only the rows appended to table ``name`` through this store (not the base rows)."""
+        rows = self._appended(name)
+        return rows if rows is not None else self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+
     def append(self, df: DataFrame, name: str, batch: str | None = None) -> InsertResult:
         """Write ``df`` as one batch of table ``name``; a repeated batch id replaces its rows."""
         batch = batch or uuid.uuid4().hex

@@ -79,3 +79,20 @@ TABLE_KEYS = {
     "story_velocity": ("story_id", "poll_id"),
     "domain_stats": ("domain", "poll_id"),
 }
+
+# One row per poll processed by the incremental job.
+POLL_LOG = _struct(
+    ("poll_id", _S), ("polled_at", _TS), ("run_id", _S), ("status", _S), ("error", _S),
+    ("bronze_rows", _L), ("snapshots", _L), ("comments", _L), ("keywords", _L), ("velocity", _L), ("domains", _L),
+)
+TABLE_SCHEMAS["poll_log"] = POLL_LOG
+
+# Running totals kept by the streaming jobs.
+KEYWORD_TOTALS = _struct(("keyword", _S), ("occurrences", _L), ("comments", _L), ("last_at", _TS))
+DOMAIN_TOTALS = _struct(("domain", _S), ("snapshots", _L), ("stories", _L), ("last_polled_at", _TS))
+DOMAIN_TOTAL_DELTAS = _struct(("domain", _S), ("snapshots", _L), ("stories", _L), ("last_polled_at", _TS))
+DOMAIN_STORIES = _struct(("domain", _S), ("story_id", _L))
+TABLE_SCHEMAS["keyword_totals"] = KEYWORD_TOTALS
+TABLE_SCHEMAS["domain_total_deltas"] = DOMAIN_TOTAL_DELTAS
+TABLE_SCHEMAS["domain_stories"] = DOMAIN_STORIES
+TABLE_KEYS["domain_stories"] = ("domain", "story_id")
