@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.schemas import TABLE_KEYS, TABLE_SCHEMAS
-from feedlens.sources.tables import table_path
+from feedlens.sources.tables import path_exists, table_path
 
 # Column each stored table is partitioned by, and how it is derived.
 PARTITIONS = {
@@ -47,10 +47,7 @@ class InsertResult:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    return path_exists(spark, path)
 
 
 class FeedStore:

@@ -16,6 +16,14 @@ from feedlens.schemas import TABLE_SCHEMAS
 from feedlens.session import apply_required_conf
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -31,17 +39,16 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
 
     Files are taken oldest first, ``files_per_batch`` per micro-batch, so a
     file landed as one unit (one poll, say) is never split across batches.
-    Only files named after the table are read, so several tables may land in
-    one folder.
+    A table lands either as files named ``<name>*.parquet`` directly in
+    ``folder`` (several tables may share it) or as any Parquet files under
+    ``folder/<name>/``.
     """
     apply_required_conf(spark)
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "true")
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    own_folder = os.path.join(folder, name)
+    if path_exists(spark, own_folder):
+        return reader.option("recursiveFileLookup", "true").parquet(own_folder)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 class FeedTables:
