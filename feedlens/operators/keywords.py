@@ -22,9 +22,12 @@ def load_stopwords(spark: SparkSession, extra: DataFrame | None = None) -> DataF
     """The default stopwords plus the user's words, each once.
 
     User words are taken exactly as stored: no trimming, case folding or
-    Unicode normalisation.
+    Unicode normalisation.  The defaults are a one-row range exploded into
+    words, a relation whose size the planner knows, so joins against the
+    stopwords pass the planner's broadcast size check instead of shuffling
+    the tokens.
     """
-    words = spark.createDataFrame([(w,) for w in DEFAULT_STOPWORDS], "word string")
+    words = spark.range(1).select(F.explode(F.array(*[F.lit(w) for w in DEFAULT_STOPWORDS])).alias("word"))
     if extra is not None:
         words = words.unionByName(extra.select(F.col("word").cast("string")))
     return words.distinct()

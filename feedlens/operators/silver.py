@@ -21,6 +21,11 @@ _MAX_EPOCH_SECONDS = 9_000_000_000_000
 # Reject reasons, in the order they are tested.
 REASONS = ("bad_json", "not_object", "missing_title", "missing_time", "missing_parent", "bad_number")
 
+STORY_CHECKS = ("time", "score", "descendants")
+COMMENT_CHECKS = ("time", "parent")
+
+BRONZE_COLUMNS = ("ingest_seq", "entity_type", "entity_id", "source_listing", "poll_id", "polled_at", "raw_json")
+
 _NUMBER_FIELDS = {"time": J.INT64, "parent": J.INT64, "score": J.INT32, "descendants": J.INT32}
 
 
@@ -145,8 +150,37 @@ def _comment_fields() -> list[Column]:
     ]
 
 
-STORY_CHECKS = ("time", "score", "descendants")
-COMMENT_CHECKS = ("time", "parent")
+_KEPT_WORK = (
+    "_s_title", "_s_url", "_s_by", "_s_text", "_n_time", "_n_parent", "_n_score", "_n_descendants",
+)
+
+
+def classify(bronze: DataFrame, entity_type: str) -> DataFrame:
+    """Bronze rows of one entity type with ``reason`` and the typed field values.
+
+    Keeps the bronze columns, ``reason`` (null for a storable row) and the
+    extracted text and number columns, all plain types, so the result can be
+    persisted and read twice (rejects and typed rows) from one parse.
+    """
+    checks = STORY_CHECKS if entity_type == "story" else COMMENT_CHECKS
+    parsed = prepared(bronze.where(F.col("entity_type") == entity_type))
+    parsed = parsed.withColumn("reason", reject_reason(F.col("entity_type"), checks))
+    return parsed.select(*BRONZE_COLUMNS, "reason", *_KEPT_WORK)
+
+
+def typed_stories(classified: DataFrame) -> DataFrame:
+    """Storable story rows of :func:`classify`, typed, with ``ingest_seq``."""
+    return classified.where(F.col("reason").isNull()).select("ingest_seq", *_story_fields())
+
+
+def typed_comments(classified: DataFrame) -> DataFrame:
+    """Storable comment rows of :func:`classify`, typed, with ``ingest_seq``."""
+    return classified.where(F.col("reason").isNull()).select("ingest_seq", *_comment_fields())
+
+
+def rejects(classified: DataFrame) -> DataFrame:
+    """Rejected rows of :func:`classify`: the bronze columns and ``reason``."""
+    return _drop_work(classified.where(F.col("reason").isNotNull()))
 
 
 def story_rows(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -155,20 +189,14 @@ def story_rows(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(rows, rejects)``; rows keep ``ingest_seq`` for ordering, rejects
     carry the bronze row with a ``reason``.
     """
-    parsed = prepared(bronze.where(F.col("entity_type") == "story"))
-    parsed = parsed.withColumn("reason", reject_reason(F.col("entity_type"), STORY_CHECKS))
-    good = parsed.where(F.col("reason").isNull()).select("ingest_seq", *_story_fields())
-    bad = _drop_work(parsed.where(F.col("reason").isNotNull()))
-    return good, bad
+    classified = classify(bronze, "story")
+    return typed_stories(classified), rejects(classified)
 
 
 def comment_rows(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed comment rows and rejects, before any de-duplication."""
-    parsed = prepared(bronze.where(F.col("entity_type") == "comment"))
-    parsed = parsed.withColumn("reason", reject_reason(F.col("entity_type"), COMMENT_CHECKS))
-    good = parsed.where(F.col("reason").isNull()).select("ingest_seq", *_comment_fields())
-    bad = _drop_work(parsed.where(F.col("reason").isNotNull()))
-    return good, bad
+    classified = classify(bronze, "comment")
+    return typed_comments(classified), rejects(classified)
 
 
 SNAPSHOT_COLUMNS = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +34,32 @@ def normalise_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.normalise_comments(_bronze(spark, tables_dir))
 
 
+def _merge(store: FeedStore, bronze: DataFrame, entity_type: str, table: str, to_rows, batch: str | None) -> InsertResult:
+    """Classify one entity type once, quarantine its rejects, insert its new rows.
+
+    The classified rows feed two writes, so they are persisted (memory, then
+    disk) between them instead of parsing every payload twice; a lost
+    executor only recomputes its own part from the source.
+    """
+    classified = silver.classify(bronze, entity_type).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.quarantine(silver.rejects(classified).dropDuplicates(["ingest_seq"]), table, batch)
+        return store.insert_if_absent(to_rows(classified), table, batch)
+    finally:
+        classified.unpersist()
+
+
 def merge_snapshots(store: FeedStore, bronze: DataFrame, batch: str | None = None) -> InsertResult:
     """Normalise captured stories and insert the snapshots the store lacks.
 
-    Rejected payloads are quarantined with their reason.
+    Rejected payloads are quarantined with their reason.  Per story and poll
+    the capture with the smallest ``ingest_seq`` wins.
     """
-    good, bad = silver.story_rows(bronze)
-    store.quarantine(bad.dropDuplicates(["ingest_seq"]), "story_snapshots", batch)
-    snapshots = first_per_key(good, ["story_id", "poll_id"], ["ingest_seq"]).select(*silver.SNAPSHOT_COLUMNS)
-    return store.insert_if_absent(snapshots, "story_snapshots", batch)
+    def to_rows(classified: DataFrame) -> DataFrame:
+        good = silver.typed_stories(classified)
+        return first_per_key(good, ["story_id", "poll_id"], ["ingest_seq"]).select(*silver.SNAPSHOT_COLUMNS)
+
+    return _merge(store, bronze, "story", "story_snapshots", to_rows, batch)
 
 
 def merge_comments(store: FeedStore, bronze: DataFrame, batch: str | None = None, arrival_order: bool = False) -> InsertResult:
@@ -49,11 +67,13 @@ def merge_comments(store: FeedStore, bronze: DataFrame, batch: str | None = None
 
     The first capture of a comment wins, so later edits never replace it.
     """
-    good, bad = silver.comment_rows(bronze)
-    store.quarantine(bad.dropDuplicates(["ingest_seq"]), "comments", batch)
     order = ["ingest_seq"] if arrival_order else ["first_seen_at", "ingest_seq"]
-    comments = first_per_key(good, ["comment_id"], order).select(*silver.COMMENT_COLUMNS)
-    return store.insert_if_absent(comments, "comments", batch)
+
+    def to_rows(classified: DataFrame) -> DataFrame:
+        good = silver.typed_comments(classified)
+        return first_per_key(good, ["comment_id"], order).select(*silver.COMMENT_COLUMNS)
+
+    return _merge(store, bronze, "comment", "comments", to_rows, batch)
 
 
 def snapshots_from_bronze_merge(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
