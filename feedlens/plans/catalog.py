@@ -7,7 +7,7 @@ the job's docstring.
 
 from __future__ import annotations
 
-from feedlens.plans import analyses, backfill, capture_log, history, ingest, poll, sketches
+from feedlens.plans import analyses, backfill, capture_log, history, ingest, models, poll, sketches
 from feedlens.streaming import feeds
 
 JOBS = {
@@ -74,6 +74,8 @@ JOBS = {
     "gold_backfill_keywords": backfill.gold_backfill_keywords,
     "rising_streaks": backfill.rising_streaks,
     "keyword_top5_history": backfill.keyword_top5_history,
+    "story_score_forecast": models.story_score_forecast,
+    "keyword_burst_model": models.keyword_burst_model,
     "run_poll": poll.run_poll_job,
     "gold_rerun_insert_if_absent": poll.gold_rerun_insert_if_absent,
     "stream_capture": feeds.stream_capture,
