@@ -206,13 +206,24 @@ SNAPSHOT_COLUMNS = (
 COMMENT_COLUMNS = ("comment_id", "story_id", "author", "text", "submitted_at", "first_poll_id", "first_seen_at")
 
 
+def first_valid(classified: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Each key's first storable row of :func:`classify`, by ``order``.
+
+    Storable rows rank before rejected ones, and the rank-1 row is kept only
+    if storable.  The filter sits above the ranking window, which it cannot
+    be pushed below, so every payload field is extracted once per row.
+    """
+    ranked = first_per_key(classified, keys, [F.col("reason").isNotNull(), *order])
+    return ranked.where(F.col("reason").isNull())
+
+
 def normalise_stories(bronze: DataFrame) -> DataFrame:
     """One typed snapshot per story per poll; the smallest ``ingest_seq`` wins.
 
     A story taken from two listings in one poll keeps its first listing.
     """
-    good, _ = story_rows(bronze)
-    return first_per_key(good, ["story_id", "poll_id"], ["ingest_seq"]).select(*SNAPSHOT_COLUMNS)
+    first = first_valid(classify(bronze, "story"), ["entity_id", "poll_id"], ["ingest_seq"])
+    return first.select(*_story_fields()).select(*SNAPSHOT_COLUMNS)
 
 
 def normalise_comments(bronze: DataFrame, arrival_order: bool = False) -> DataFrame:
@@ -222,6 +233,6 @@ def normalise_comments(bronze: DataFrame, arrival_order: bool = False) -> DataFr
     ``ingest_seq`` alone, the order rows reached the log.  Deleted and dead
     comments are kept, with null author and text.
     """
-    good, _ = comment_rows(bronze)
-    order = ["ingest_seq"] if arrival_order else ["first_seen_at", "ingest_seq"]
-    return first_per_key(good, ["comment_id"], order).select(*COMMENT_COLUMNS)
+    order = ["ingest_seq"] if arrival_order else ["polled_at", "ingest_seq"]
+    first = first_valid(classify(bronze, "comment"), ["entity_id"], order)
+    return first.select(*_comment_fields()).select(*COMMENT_COLUMNS)

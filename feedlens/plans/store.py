@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.schemas import TABLE_KEYS, TABLE_SCHEMAS
-from feedlens.sources.tables import path_exists, table_path
+from feedlens.sources.tables import path_exists, read_table, table_path
 
 # Column each stored table is partitioned by, and how it is derived.
 PARTITIONS = {
@@ -85,7 +85,7 @@ class FeedStore:
         """
         parts = []
         if self.base_dir is not None and _exists(self.spark, table_path(self.base_dir, name)):
-            parts.append(self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(self.base_dir, name)))
+            parts.append(read_table(self.spark, self.base_dir, name))
         appended = self._appended(name, exclude_batch=exclude_batch)
         if appended is not None:
             parts.append(appended)

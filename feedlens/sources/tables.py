@@ -28,10 +28,30 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+# Tables small enough to always be read as they are (lookups).
+_LOOKUP_TABLES = ("extra_stopwords",)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    A table stored in few large row groups scans into few splits, which would
+    leave all per-row work (JSON parsing, tokenising) to a few tasks.  Such a
+    scan is spread round-robin first; a scan that already has enough splits,
+    as any large table does, is returned unchanged.  Filters and column
+    pruning still reach the scan through the repartition.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema."""
     apply_required_conf(spark)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    return df if name in _LOOKUP_TABLES else spread(df)
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
