@@ -90,16 +90,21 @@ class FeedStore:
         if appended is not None:
             parts.append(appended)
         if not parts:
-            return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+            return self._empty(name)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
+    def _empty(self, name: str) -> DataFrame:
+        """An empty table the optimizer knows is empty, so joins against it fold away."""
+        cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields]
+        return self.spark.range(1).select(*cols).where(F.lit(False))
+
     def appended(self, name: str) -> DataFrame:
         """Only the rows appended to table ``name`` through this store (not the base rows)."""
         rows = self._appended(name)
-        return rows if rows is not None else self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+        return rows if rows is not None else self._empty(name)
 
     def append(self, df: DataFrame, name: str, batch: str | None = None) -> InsertResult:
         """Write ``df`` as one batch of table ``name``; a repeated batch id replaces its rows."""
