@@ -36,6 +36,28 @@ PARTITIONS = {
 }
 
 
+# A column that any two rows sharing a key agree on, by which the stored side
+# of an insert is narrowed: a poll's rows share its poll time, and a comment
+# id is its own key (ids grow with time, so row-group statistics prune well).
+RANGE_COLUMNS = {
+    "story_snapshots": "polled_at",
+    "bronze_items": "polled_at",
+    "comments": "comment_id",
+}
+
+
+def _within(df: DataFrame, name: str, bounds: tuple, partitioned: bool) -> DataFrame:
+    """Rows of ``df`` whose range column lies within ``bounds`` (and, when stored
+    partitioned by that column's date, only the partitions of those dates)."""
+    col = RANGE_COLUMNS[name]
+    lo, hi = bounds
+    out = df.where(F.col(col).between(F.lit(lo), F.lit(hi)))
+    part_col, source_col = PARTITIONS.get(name, (None, None))
+    if partitioned and part_col and source_col == col:
+        out = out.where(F.col(part_col).between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi))))
+    return out
+
+
 @dataclass
 class InsertResult:
     """Rows one insert added to a table, read back from what was written."""
@@ -61,7 +83,9 @@ class FeedStore:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _appended(self, name: str, batch: str | None = None, exclude_batch: str | None = None) -> DataFrame | None:
+    def _appended(
+        self, name: str, batch: str | None = None, exclude_batch: str | None = None, bounds: tuple | None = None
+    ) -> DataFrame | None:
         folder = self.path(name)
         if batch is not None:
             folder = os.path.join(folder, f"batch={batch}")
@@ -75,18 +99,24 @@ class FeedStore:
         df = self.spark.read.schema(stored).option("basePath", self.path(name)).parquet(folder)
         if exclude_batch is not None:
             df = df.where(F.col("batch") != exclude_batch)
+        if bounds is not None:
+            df = _within(df, name, bounds, partitioned=True)
         return df.select(*schema.fieldNames())
 
-    def read(self, name: str, exclude_batch: str | None = None) -> DataFrame:
+    def read(self, name: str, exclude_batch: str | None = None, bounds: tuple | None = None) -> DataFrame:
         """Table ``name``: the base rows plus every row appended to the store.
 
         ``exclude_batch`` leaves out one batch's rows, so that a retried batch
         is checked against the table as it was before its first attempt.
+        ``bounds`` keeps only rows whose range column (see ``RANGE_COLUMNS``)
+        lies within ``(low, high)``; the filter reaches the Parquet scans and
+        the date partitions.
         """
         parts = []
         if self.base_dir is not None and _exists(self.spark, table_path(self.base_dir, name)):
-            parts.append(read_table(self.spark, self.base_dir, name))
-        appended = self._appended(name, exclude_batch=exclude_batch)
+            base = read_table(self.spark, self.base_dir, name)
+            parts.append(base if bounds is None else _within(base, name, bounds, partitioned=False))
+        appended = self._appended(name, exclude_batch=exclude_batch, bounds=bounds)
         if appended is not None:
             parts.append(appended)
         if not parts:
@@ -131,7 +161,16 @@ class FeedStore:
         """
         batch = batch or uuid.uuid4().hex
         keys = list(TABLE_KEYS[name])
-        existing = self.read(name, exclude_batch=batch).select(*keys)
+        bounds = None
+        if name in RANGE_COLUMNS:
+            # A key can only clash with stored rows inside the batch's own
+            # range, so the stored side is read for that range only.
+            col = RANGE_COLUMNS[name]
+            row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+            bounds = (row["lo"], row["hi"])
+            if bounds[0] is None:
+                return self.append(df, name, batch)
+        existing = self.read(name, exclude_batch=batch, bounds=bounds).select(*keys)
         new_rows = df.join(existing, on=keys, how="left_anti")
         return self.append(new_rows, name, batch)
 
