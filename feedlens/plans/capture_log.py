@@ -34,7 +34,7 @@ def normalise_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.normalise_comments(_bronze(spark, tables_dir))
 
 
-def _merge(store: FeedStore, bronze: DataFrame, entity_type: str, table: str, to_rows, batch: str | None) -> InsertResult:
+def _merge(store: FeedStore, bronze: DataFrame, entity_type: str, table: str, to_rows, batch: str | None, bounds=None) -> InsertResult:
     """Classify one entity type once, quarantine its rejects, insert its new rows.
 
     The classified rows feed two writes, so they are persisted (memory, then
@@ -44,22 +44,23 @@ def _merge(store: FeedStore, bronze: DataFrame, entity_type: str, table: str, to
     classified = silver.classify(bronze, entity_type).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.quarantine(silver.rejects(classified).dropDuplicates(["ingest_seq"]), table, batch)
-        return store.insert_if_absent(to_rows(classified), table, batch)
+        return store.insert_if_absent(to_rows(classified), table, batch, bounds=bounds)
     finally:
         classified.unpersist()
 
 
-def merge_snapshots(store: FeedStore, bronze: DataFrame, batch: str | None = None) -> InsertResult:
+def merge_snapshots(store: FeedStore, bronze: DataFrame, batch: str | None = None, bounds: tuple | None = None) -> InsertResult:
     """Normalise captured stories and insert the snapshots the store lacks.
 
     Rejected payloads are quarantined with their reason.  Per story and poll
-    the capture with the smallest ``ingest_seq`` wins.
+    the capture with the smallest ``ingest_seq`` wins.  ``bounds`` is the
+    range of poll times in ``bronze`` when the caller knows it.
     """
     def to_rows(classified: DataFrame) -> DataFrame:
         good = silver.typed_stories(classified)
         return first_per_key(good, ["story_id", "poll_id"], ["ingest_seq"]).select(*silver.SNAPSHOT_COLUMNS)
 
-    return _merge(store, bronze, "story", "story_snapshots", to_rows, batch)
+    return _merge(store, bronze, "story", "story_snapshots", to_rows, batch, bounds)
 
 
 def merge_comments(store: FeedStore, bronze: DataFrame, batch: str | None = None, arrival_order: bool = False) -> InsertResult:

@@ -152,17 +152,17 @@ class FeedStore:
         written = self._appended(name, batch)
         return InsertResult(name, batch, written, written.count())
 
-    def insert_if_absent(self, df: DataFrame, name: str, batch: str | None = None) -> InsertResult:
+    def insert_if_absent(self, df: DataFrame, name: str, batch: str | None = None, bounds: tuple | None = None) -> InsertResult:
         """Append the rows of ``df`` whose key table ``name`` does not hold yet.
 
         Existing rows are never changed; the result counts only new rows.  The
         key check is an anti-join on the table's key columns; the stored side
-        is read as key columns only.
+        is read as key columns only, within the batch's range of the table's
+        range column (``bounds``, computed from ``df`` when not given).
         """
         batch = batch or uuid.uuid4().hex
         keys = list(TABLE_KEYS[name])
-        bounds = None
-        if name in RANGE_COLUMNS:
+        if bounds is None and name in RANGE_COLUMNS:
             # A key can only clash with stored rows inside the batch's own
             # range, so the stored side is read for that range only.
             col = RANGE_COLUMNS[name]
