@@ -32,3 +32,18 @@ def test_partition_count_does_not_change_results(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert narrow == wide
+
+
+def test_deduplicated_log_is_partitioned_by_poll_date(spark, scratch):
+    import glob
+    import os
+
+    from feedlens.plans import capture_log
+
+    out = capture_log.bronze_dedup(spark, data_dir("odd"), scratch)
+    assert out.count() == out.select("ingest_seq").distinct().count()
+    folders = glob.glob(os.path.join(scratch, "bronze_items", "batch=*", "poll_date=*"))
+    assert folders
+    dates = {os.path.basename(f).split("=", 1)[1] for f in folders}
+    expected = {r[0].isoformat() for r in out.selectExpr("to_date(polled_at)").distinct().collect()}
+    assert dates == expected
