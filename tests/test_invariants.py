@@ -47,3 +47,22 @@ def test_deduplicated_log_is_partitioned_by_poll_date(spark, scratch):
     dates = {os.path.basename(f).split("=", 1)[1] for f in folders}
     expected = {r[0].isoformat() for r in out.selectExpr("to_date(polled_at)").distinct().collect()}
     assert dates == expected
+
+
+def test_merges_quarantine_rejects_with_reasons(spark, scratch):
+    from feedlens.operators import silver
+    from feedlens.plans import capture_log
+    from feedlens.plans.store import FeedStore
+    from feedlens.sources.tables import FeedTables
+
+    folder = data_dir("sf0.1")
+    store = FeedStore(spark, scratch, base_dir=folder)
+    bronze = FeedTables(spark, folder).bronze_items
+    capture_log.merge_snapshots(store, bronze)
+    capture_log.merge_comments(store, bronze)
+    quarantined = {(r["ingest_seq"], r["reason"]) for t in ("story_snapshots", "comments")
+                   for r in store.rejects(t).select("ingest_seq", "reason").collect()}
+    checked = {(r["ingest_seq"], r["reason"]) for r in silver.check_contract(bronze).where("reason IS NOT NULL").collect()
+}
+    assert quarantined
+    assert quarantined <= checked
