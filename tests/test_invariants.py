@@ -1,10 +1,15 @@
 """Invariants: re-runs only add, and partitioning never changes a result."""
 
+import glob
+import os
 from collections import Counter
 
 from compare import rows
 from conftest import data_dir
-from feedlens.plans import analyses, backfill, poll
+from feedlens.operators import silver
+from feedlens.plans import analyses, backfill, capture_log, poll
+from feedlens.plans.store import FeedStore
+from feedlens.sources.tables import FeedTables
 
 
 def test_rerun_after_new_data_only_adds_keys(spark, scratch):
@@ -35,11 +40,6 @@ def test_partition_count_does_not_change_results(spark):
 
 
 def test_deduplicated_log_is_partitioned_by_poll_date(spark, scratch):
-    import glob
-    import os
-
-    from feedlens.plans import capture_log
-
     out = capture_log.bronze_dedup(spark, data_dir("odd"), scratch)
     assert out.count() == out.select("ingest_seq").distinct().count()
     folders = glob.glob(os.path.join(scratch, "bronze_items", "batch=*", "poll_date=*"))
@@ -50,11 +50,6 @@ def test_deduplicated_log_is_partitioned_by_poll_date(spark, scratch):
 
 
 def test_merges_quarantine_rejects_with_reasons(spark, scratch):
-    from feedlens.operators import silver
-    from feedlens.plans import capture_log
-    from feedlens.plans.store import FeedStore
-    from feedlens.sources.tables import FeedTables
-
     folder = data_dir("sf0.1")
     store = FeedStore(spark, scratch, base_dir=folder)
     bronze = FeedTables(spark, folder).bronze_items
