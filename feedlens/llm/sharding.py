@@ -61,7 +61,7 @@ def _cuts(entries: Column, capacity: int, total: int, shards: int, earliest: lis
     def place(a: Column, x: Column) -> Column:
         n = F.size(a["cuts"])
         over = a["fill"] + x["size"] > capacity
-        even = (2 * a["sum"] + x["size"]) * shards > F.lit(2 * total) * (n + 1)
+        even = (2 * a["sum"] + x["size"]) * shards > F.lit(2 * total).cast("long") * (n + 1)
         close = (n < shards - 1) & (over | (even & (a["last"] >= F.get(bound, n))))
         return F.struct(
             F.when(close, F.concat(a["cuts"], F.array(a["last"]))).otherwise(a["cuts"]).alias("cuts"),
