@@ -323,6 +323,7 @@ def train(words: DataFrame) -> Model:
         )
 
     learned = words.where("count > 0").mapInArrow(one_pass, "weighed array<double>, curvature array<double>, refined array<double>")
+    learned = stored(learned, "learned-weights")
     sums = [
         [r["total"] for r in learned.select(F.posexplode(c)).groupBy("pos").agg(F.sum("col").alias("total")).orderBy("pos").collect()]
         for c in ("weighed", "curvature", "refined")
