@@ -119,7 +119,8 @@ def dropped_lines(lines: DataFrame, common_in: int = COMMON_IN, keep_first: bool
     ends = marked.where("edge")
     # One row per partition end: a run's documents never span two partitions, so their counts add up.
     totals = ends.where("first").groupBy("hash").agg(F.sum("docs").alias("in_docs"), F.min(F.struct("doc", "position")).alias("earliest"))
-    settled = ends.join(totals, "hash").where(F.col("in_docs") >= common_in)
+    # There are two rows for each partition at most, so they fit everywhere, and the lines of a hot run stay where they are.
+    settled = ends.join(F.broadcast(totals), "hash").where(F.col("in_docs") >= common_in)
     earliest = (F.col("doc") == F.col("earliest.doc")) & (F.col("position") == F.col("earliest.position"))
     dropped = marked.where("not edge").select("doc", "position", "first").union(settled.select("doc", "position", earliest))
     return (dropped.where("not first") if keep_first else dropped).select("doc", "position")
