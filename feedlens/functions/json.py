@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _JSON_WS = " \t\n\r"
 
 # A string holding an optionally signed decimal integer, nothing else.
-NUMERIC_STRING = r"^[+-]?[0-9]+$"
+NUMERIC_STRING = r"^[+-]?[0-9]+\z"
 
 INT32 = (-(2**31), 2**31 - 1)
 INT64 = (-(2**63), 2**63 - 1)
@@ -25,24 +25,17 @@ def _first_char(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(_JSON_WS)), 1, 1)
 
 
-def _last_char(text: Column) -> Column:
-    return F.substring(F.rtrim(text, F.lit(_JSON_WS)), -1, 1)
-
-
 def parse(text: Column) -> Column:
     """The text as a VARIANT, or null when it is not one complete JSON value.
 
-    ``try_parse_json`` stops after the first value, so an object or array
-    must also be the last thing in the text.
+    ``try_parse_json`` stops after the first value, so the text is also read as
+    the only element of an array and as a field that another one follows: what
+    comes after a first value breaks one or the other.
     """
-    value = F.try_parse_json(text)
-    first, last = _first_char(text), _last_char(text)
-    complete = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .otherwise(F.lit(True))
-    )
-    return F.when(complete, value)
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')))
+    complete = element.isNotNull() & F.try_variant_get(followed, "$.end", "int").isNotNull()
+    return F.when(complete, F.try_parse_json(text))
 
 
 def is_object(text: Column, value: Column) -> Column:
@@ -122,3 +115,9 @@ def strict_long_array(fv: Column) -> Column:
     arr = F.try_variant_get(fv, "$", "array<bigint>")
     ok = kind.isin("ARRAY<BIGINT>", "ARRAY<VOID>") & ~F.exists(arr, lambda x: x.isNull())
     return F.when(ok, arr)
+
+
+def long_entries(fv: Column) -> Column:
+    """The elements of a JSON array in their places, null where one is no integer; null for other values."""
+    entries = F.try_variant_get(fv, "$", "array<variant>")
+    return F.transform(entries, lambda x: F.when(F.schema_of_variant(x) == "BIGINT", F.try_variant_get(x, "$", "bigint")))

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from feedlens.config import LISTINGS, STORIES_PER_LISTING
 from feedlens.functions import json as J
 
-LISTING_PATH = r"^/(top|new|ask|show)stories\.json$"
-ITEM_PATH = r"^/item/([0-9]+)\.json$"
+LISTING_PATH = r"^/(top|new|ask|show)stories\.json\z"
+ITEM_PATH = r"^/item/([0-9]+)\.json\z"
 
-# Bit offset separating a capture's story slot from its comment position in
-# ``ingest_seq``: a story has position 0 and its kids 1, 2, ...
-_SLOT_SHIFT = 32
+# ``ingest_seq`` holds the second of the poll, the story's slot in it and the comment's
+# position (a story has 0 and its kids 1, 2, ...), from the highest bits down.
+_POLL_SHIFT = 31
+_SLOT_SHIFT = 23
 
 
 def accepted(status: Column, body: Column) -> Column:
@@ -158,7 +159,7 @@ def item_payloads(accepted_responses: DataFrame) -> DataFrame:
         "body",
         v.isNotNull().alias("valid"),
         (J.is_object(F.col("body"), v) & J.strict_int(J.field(v, "id")).isNotNull()).alias("story_ok"),
-        J.strict_long_array(J.field(v, "kids")).alias("kids"),
+        J.long_entries(J.field(v, "kids")).alias("kids"),
     )
 
 
@@ -203,14 +204,15 @@ def listing_index(listing: Column) -> Column:
     return expr
 
 
-def capture_seq(listing: Column, rank: Column, kid_pos: Column, per_listing: int = STORIES_PER_LISTING) -> Column:
-    """Capture order within a poll: listing order, then rank, then kid position.
+def capture_seq(polled_at: Column, listing: Column, rank: Column, kid_pos: Column, per_listing: int = STORIES_PER_LISTING) -> Column:
+    """Capture order: the poll's second, then listing order, rank and kid position.
 
-    Computed from the row itself, so no shuffle is needed to number a poll's
-    captures, however large one poll is.
+    Computed from the row itself, so no shuffle is needed to number captures.  The
+    numbers are unique over all polls that start at least a second apart, with
+    up to 64 stories of a listing and 8 million comments of a story.
     """
     slot = listing_index(listing) * F.lit(per_listing) + (rank - 1)
-    return F.shiftleft(slot.cast("bigint"), _SLOT_SHIFT) + kid_pos.cast("bigint")
+    return F.shiftleft(F.unix_seconds(polled_at), _POLL_SHIFT) + F.shiftleft(slot.cast("bigint"), _SLOT_SHIFT) + kid_pos.cast("bigint")
 
 
 def capture_rows(stories: DataFrame, items: DataFrame, per_listing: int = STORIES_PER_LISTING) -> DataFrame:
@@ -218,11 +220,11 @@ def capture_rows(stories: DataFrame, items: DataFrame, per_listing: int = STORIE
     story_rows = stories.select(
         "poll_id", "polled_at", F.lit("story").alias("entity_type"), F.col("story_id").alias("entity_id"),
         F.col("listing").alias("source_listing"), F.col("body").alias("raw_json"),
-        capture_seq(F.col("listing"), F.col("rank"), F.lit(0), per_listing).alias("ingest_seq"),
+        capture_seq(F.col("polled_at"), F.col("listing"), F.col("rank"), F.lit(0), per_listing).alias("ingest_seq"),
     )
     comment_rows = comment_captures(stories, items).select(
         "poll_id", "polled_at", F.lit("comment").alias("entity_type"), F.col("comment_id").alias("entity_id"),
         F.lit(None).cast("string").alias("source_listing"), F.col("body").alias("raw_json"),
-        capture_seq(F.col("listing"), F.col("rank"), F.col("kid_pos"), per_listing).alias("ingest_seq"),
+        capture_seq(F.col("polled_at"), F.col("listing"), F.col("rank"), F.col("kid_pos"), per_listing).alias("ingest_seq"),
     )
     return story_rows.unionByName(comment_rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.velocity import hours_between
@@ -24,6 +24,11 @@ def with_previous(snapshots: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     return out
 
 
+def _change(later: str, earlier: str) -> Column:
+    """The difference of two 32-bit numbers; null if it does not fit 32 bits itself."""
+    return (F.col(later).cast("bigint") - F.col(earlier)).try_cast("int")
+
+
 def score_deltas(snapshots: DataFrame) -> DataFrame:
     """Per snapshot: points and comments gained since the story's previous snapshot."""
     prev = with_previous(snapshots, ("poll_id", "polled_at", "score", "comment_count"))
@@ -32,8 +37,8 @@ def score_deltas(snapshots: DataFrame) -> DataFrame:
         "poll_id",
         "polled_at",
         "prev_poll_id",
-        (F.col("score") - F.col("prev_score")).cast("int").alias("score_delta"),
-        (F.col("comment_count") - F.col("prev_comment_count")).cast("int").alias("comments_delta"),
+        _change("score", "prev_score").alias("score_delta"),
+        _change("comment_count", "prev_comment_count").alias("comments_delta"),
         hours_between("polled_at", "prev_polled_at").alias("hours"),
     )
 
@@ -47,7 +52,7 @@ def score_drops(snapshots: DataFrame) -> DataFrame:
         "polled_at",
         "prev_score",
         "score",
-        (F.col("prev_score") - F.col("score")).cast("int").alias("drop"),
+        _change("prev_score", "score").alias("drop"),
     )
 
 

@@ -15,7 +15,7 @@ from feedlens.functions import json as J
 from feedlens.functions.text import extract_domain
 from feedlens.operators.keys import first_per_key
 
-# Largest magnitude, in seconds, that a timestamp can hold.
+# Largest magnitude, in seconds, that a timestamp can hold.  A later time is a valid number but cannot be stored.
 _MAX_EPOCH_SECONDS = 9_000_000_000_000
 
 # Reject reasons, in the order they are tested.
@@ -63,23 +63,25 @@ def _with_numbers(df: DataFrame) -> DataFrame:
     return df.select("*", *nums)
 
 
-def _number_ok(name: str) -> Column:
+def _number_ok(name: str, storable: bool) -> Column:
     ok = F.col(f"_n_{name}").isNotNull()
-    if name == "time":
-        ok = ok & (F.abs(F.col("_n_time")) <= F.lit(_MAX_EPOCH_SECONDS))
+    if name == "time" and storable:
+        ok = ok & F.col("_n_time").between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
     return ~F.col(f"_p_{name}") | ok
 
 
-def reject_reason(entity_type: Column, check_numbers: tuple[str, ...] = ("time", "parent", "score", "descendants")) -> Column:
+def reject_reason(
+    entity_type: Column, check_numbers: tuple[str, ...] = ("time", "parent", "score", "descendants"), storable: bool = False
+) -> Column:
     """The first reason a prepared payload cannot be stored, or null.
 
-    Expects the columns of :func:`with_payload` (with all payload fields)
+    With ``storable`` a time must also fit a timestamp.  Expects the columns of :func:`with_payload` (with all payload fields)
     and of ``_with_numbers``.
     """
     is_story, is_comment = entity_type == "story", entity_type == "comment"
     numbers_ok = F.lit(True)
     for name in check_numbers:
-        numbers_ok = numbers_ok & _number_ok(name)
+        numbers_ok = numbers_ok & _number_ok(name, storable)
     return (
         F.when(F.col("_v").isNull(), "bad_json")
         .when(~F.col("_obj"), "not_object")
@@ -164,7 +166,7 @@ def classify(bronze: DataFrame, entity_type: str) -> DataFrame:
     """
     checks = STORY_CHECKS if entity_type == "story" else COMMENT_CHECKS
     parsed = prepared(bronze.where(F.col("entity_type") == entity_type))
-    parsed = parsed.withColumn("reason", reject_reason(F.col("entity_type"), checks))
+    parsed = parsed.withColumn("reason", reject_reason(F.col("entity_type"), checks, storable=True))
     return parsed.select(*BRONZE_COLUMNS, "reason", *_KEPT_WORK)
 
 

@@ -19,6 +19,8 @@ from feedlens.operators import keywords as kw
 from feedlens.operators import ranking
 from feedlens.operators import velocity as vel
 from feedlens.operators.keys import latest_per_key, trailing_window, ts_literal
+from feedlens.plans.store import FeedStore
+from feedlens.session import fresh_folder
 from feedlens.sources.tables import FeedTables
 
 
@@ -117,3 +119,23 @@ def top_velocity(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFA
 def top_domains(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, n: int = TOP_N) -> DataFrame:
     snaps = FeedTables(spark, tables_dir).story_snapshots
     return ranking.top_domains(dom.compute_domain_stats(snaps, None, as_of), n)
+
+
+def _insert(spark: SparkSession, tables_dir: str, name: str, results: DataFrame, store_root: str | None) -> DataFrame:
+    store = FeedStore(spark, store_root or fresh_folder(spark, name), base_dir=tables_dir)
+    return store.insert_if_absent(results, name).rows
+
+
+def store_trending_keywords(spark: SparkSession, tables_dir: str, store_root: str | None = None, **when) -> DataFrame:
+    """Insert the spike scores that the result store lacks for this poll; returns the inserted rows."""
+    return _insert(spark, tables_dir, "trending_keywords", trending_keywords(spark, tables_dir, **when), store_root)
+
+
+def store_story_velocity(spark: SparkSession, tables_dir: str, store_root: str | None = None, **when) -> DataFrame:
+    """Insert the story velocities that the result store lacks for this poll; returns the inserted rows."""
+    return _insert(spark, tables_dir, "story_velocity", story_velocity(spark, tables_dir, **when), store_root)
+
+
+def store_domain_stats(spark: SparkSession, tables_dir: str, store_root: str | None = None, **when) -> DataFrame:
+    """Insert the domain labels that the result store lacks for this poll; returns the inserted rows."""
+    return _insert(spark, tables_dir, "domain_stats", domain_stats(spark, tables_dir, **when), store_root)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from feedlens.plans.store import FeedStore, InsertResult
 from feedlens.session import fresh_folder
 from feedlens.sources.tables import FeedTables
 
+log = logging.getLogger(__name__)
+
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FeedTables(spark, tables_dir).bronze_items
@@ -44,7 +48,9 @@ def _merge(store: FeedStore, bronze: DataFrame, entity_type: str, table: str, to
     classified = silver.classify(bronze, entity_type).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.quarantine(silver.rejects(classified).dropDuplicates(["ingest_seq"]), table, batch)
-        return store.insert_if_absent(to_rows(classified), table, batch, bounds=bounds)
+        inserted = store.insert_if_absent(to_rows(classified), table, batch, bounds=bounds)
+        log.info("%d new rows in %s", inserted.count, table)
+        return inserted
     finally:
         classified.unpersist()
 

@@ -39,11 +39,11 @@ JOBS = {
     "keyword_corpus": analyses.keyword_corpus,
     "keyword_tokens": analyses.keyword_tokens,
     "keyword_counts": analyses.keyword_counts,
-    "trending_keywords": analyses.trending_keywords,
+    "trending_keywords": analyses.store_trending_keywords,
     "story_endpoints": analyses.story_endpoints,
-    "story_velocity": analyses.story_velocity,
+    "story_velocity": analyses.store_story_velocity,
     "domain_counts": analyses.domain_counts,
-    "domain_stats": analyses.domain_stats,
+    "domain_stats": analyses.store_domain_stats,
     "top_keywords": analyses.top_keywords,
     "top_velocity": analyses.top_velocity,
     "top_domains": analyses.top_domains,

@@ -36,11 +36,11 @@ expanded AS (
   JOIN items i ON i.poll_id = k.poll_id AND i.item_id = k.comment_id AND i.valid
 )
 SELECT poll_id, polled_at, 'story' AS entity_type, story_id AS entity_id, listing AS source_listing, body AS raw_json,
-       (((CASE listing WHEN 'top' THEN 0 WHEN 'new' THEN 1 WHEN 'ask' THEN 2 ELSE 3 END) * 3 + rank - 1)::BIGINT << 32) AS ingest_seq
+       (epoch(polled_at)::BIGINT << 31) + (((CASE listing WHEN 'top' THEN 0 WHEN 'new' THEN 1 WHEN 'ask' THEN 2 ELSE 3 END) * 3 + rank - 1)::BIGINT << 23) AS ingest_seq
 FROM selected
 UNION ALL
 SELECT k.poll_id, s.polled_at, 'comment', k.comment_id, NULL, i.body,
-       (((CASE s.listing WHEN 'top' THEN 0 WHEN 'new' THEN 1 WHEN 'ask' THEN 2 ELSE 3 END) * 3 + s.rank - 1)::BIGINT << 32) + k.kid_pos
+       (epoch(s.polled_at)::BIGINT << 31) + (((CASE s.listing WHEN 'top' THEN 0 WHEN 'new' THEN 1 WHEN 'ask' THEN 2 ELSE 3 END) * 3 + s.rank - 1)::BIGINT << 23) + k.kid_pos
 FROM selected s
 JOIN (SELECT poll_id, listing, rank, story_id, unnest(generate_series(1, len(kids)))::BIGINT AS kid_pos, unnest(kids) AS comment_id
       FROM selected WHERE kids IS NOT NULL) k

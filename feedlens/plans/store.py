@@ -171,13 +171,22 @@ class FeedStore:
             if bounds[0] is None:
                 return self.append(df, name, batch)
         existing = self.read(name, exclude_batch=batch, bounds=bounds).select(*keys)
-        new_rows = df.join(existing, on=keys, how="left_anti")
+        new_rows = df.dropDuplicates(keys).join(existing, on=keys, how="left_anti")
         return self.append(new_rows, name, batch)
 
     def quarantine(self, rejects: DataFrame, name: str, batch: str | None = None) -> str:
-        """Keep rejected rows, with their reason, under ``_rejects/<name>``; return the folder."""
+        """Keep rejected rows, with their reason, under ``_rejects/<name>``; return the folder.
+
+        Rows that another batch has put there already are left out.
+        """
         batch = batch or uuid.uuid4().hex
         target = os.path.join(self.root, "_rejects", name, f"batch={batch}")
+        row = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in rejects.columns])
+        rejects = rejects.distinct()
+        earlier = self.rejects(name)
+        if earlier is not None:
+            held = earlier.where(F.col("batch").cast("string") != batch).select(row.alias("_row"))
+            rejects = rejects.withColumn("_row", row).join(held, "_row", "left_anti").drop("_row")
         rejects.write.mode("overwrite").parquet(target)
         return target
 

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_dir
+from datasets import data_dir
 from feedlens.__main__ import main
 
 

@@ -5,7 +5,7 @@ import os
 from collections import Counter
 
 from compare import rows
-from conftest import data_dir
+from datasets import data_dir
 from feedlens.operators import silver
 from feedlens.plans import analyses, backfill, capture_log, poll
 from feedlens.plans.store import FeedStore

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from datasets import data_dir
 from feedlens.plans import analyses, backfill, capture_log, history
 
 

@@ -300,20 +300,20 @@ def test_response_checks_and_listing_paths(spark):
 
 
 def test_decode_items(spark):
-    link = {"id": 8863, "type": "story", "by": "dhouston", "time": 1175714200, "title": "My YC app", "url": "http://x.com/",
-            "score": 111, "descendants": 71, "kids": [8952, 9224]}
-    comment = {"id": 2921983, "type": "comment", "by": "norvig", "parent": 2921506, "text": "Aw shucks", "time": 1314211127,
-               "kids": [2922097]}
-    text_story = {"id": 121003, "type": "story", "by": "tel", "time": 1203647620, "title": "Ask: x", "text": "body", "score": 25,
+    link = {"id": 501, "type": "story", "by": "made-up-a", "time": 1175000000, "title": "A link", "url": "http://x.com/",
+            "score": 111, "descendants": 71, "kids": [511, 512]}
+    comment = {"id": 502, "type": "comment", "by": "made-up-b", "parent": 503, "text": "words", "time": 1314000000,
+               "kids": [521]}
+    text_story = {"id": 504, "type": "story", "by": "made-up-c", "time": 1203000000, "title": "Ask: x", "text": "body", "score": 25,
                   "descendants": 16}
     rows = [response(f"/item/{d['id']}.json", d) for d in (link, comment, text_story)]
     rows.append(response("/item/5.json", {"id": "5"}))
     rows.append(response("/item/6.json", {"id": 6, "score": "7"}))
     out = {r["id"]: r for r in responses.decode_items(responses.read_responses(spark.createDataFrame(rows, API_RESPONSES))).collect()}
-    assert set(out) == {8863, 2921983, 121003}
-    assert out[8863]["kids"] == [8952, 9224] and out[8863]["score"] == 111 and out[8863]["parent"] is None
-    assert out[2921983]["parent"] == 2921506 and out[2921983]["score"] is None
-    assert out[121003]["kids"] is None
+    assert set(out) == {501, 502, 504}
+    assert out[501]["kids"] == [511, 512] and out[501]["score"] == 111 and out[501]["parent"] is None
+    assert out[502]["parent"] == 503 and out[502]["score"] is None
+    assert out[504]["kids"] is None
 
 
 def test_insert_if_absent(spark, scratch):

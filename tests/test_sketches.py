@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duck
-from conftest import data_dir
+from datasets import data_dir
 from feedlens.plans import sketches
 
 SCALES = ("sf0.01", "odd")
