@@ -59,15 +59,18 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     Adds ``copy`` (from 1).  The order and the counts depend on ``doc_id`` and
     ``seed`` alone.  Rows that share a ``doc_id`` are repeated equally often;
-    documents of a source without a rate are left out.
+    documents of a source without a rate are left out.  A column of ``docs`` named
+    ``copy`` gives way to the new one.
     """
     tables = stored(rates.select(F.col("source").alias("_source"), _distribution(F.col("rate")).alias("_upto")), "poisson-tables")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11).cast("double") + 0.5) / float(1 << 53)
-    joined = docs.withColumn("_u", uniform).join(tables, F.col("source").eqNullSafe(F.col("_source")))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11).cast("double") + 0.5) / float(1 << 53)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))  # keeps their names apart from ours
+    joined = rows.withColumn("_u", uniform).join(tables, F.col("row.source").eqNullSafe(F.col("_source")))
     count = F.size(F.filter("_upto", lambda below: below <= F.col("_u")))
     copies = joined.withColumn("_n", count).where("_n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-    placed = copies.select(*[docs[c] for c in docs.columns], "copy").withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id", "copy"))
-    return placed.repartition("_place").sortWithinPartitions(F.xxhash64("_place")).drop("_place")
+    placed = copies.select("row", "copy", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy").alias("_place"))
+    shuffled = placed.repartition("_place").sortWithinPartitions(F.xxhash64("_place"))
+    return shuffled.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "copy"], "copy")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:

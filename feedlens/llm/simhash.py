@@ -207,7 +207,10 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` without near duplicates: of each group only the row with the smallest ``doc_id`` stays."""
+    """``docs`` without near duplicates: of each group only the document with the smallest ``doc_id`` stays.
+
+    Rows without a ``doc_id`` stay, as do rows that repeat the ``doc_id`` of a document that stays.
+    """
     found = near_duplicates(docs, words, radius)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    gone = found.where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
