@@ -76,7 +76,7 @@ def token_digests(table: DataFrame) -> DataFrame:
         for rows in batches:
             lists = rows.column("ids")
             bounds = np.asarray(lists.offsets)
-            ids = np.asarray(lists.values).astype("<u4")
+            ids = np.asarray(lists.values)  # 32-bit numbers, little-endian in memory
             crc = [zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [*(rows.column(c) for c in ("doc_id", "file_part", "part_start")), pa.array(np.diff(bounds).astype(np.int64)), pa.array(crc, pa.int64())],

@@ -30,7 +30,7 @@ class TextEncoder:
     ``remembered`` bounds the pieces whose ids are kept between batches.
     """
 
-    def __init__(self, tokenizer_json: str, splits_on: str, remembered: int = 600_000):
+    def __init__(self, tokenizer_json: str, splits_on: str, remembered: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
@@ -116,7 +116,7 @@ def encoder_for(tokenizer_json: str, splits_on: str) -> TextEncoder:
     return _encoders[key]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in slices whose ``column`` takes about ``most_bytes`` at most.
 
     A row that is longer than that has a slice of its own.
