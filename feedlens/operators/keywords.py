@@ -33,8 +33,8 @@ def load_stopwords(spark: SparkSession, extra: DataFrame | None = None) -> DataF
     return words.distinct()
 
 
-def keyword_corpus(snapshots: DataFrame, comments: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The texts the keyword analysis reads, as ``(source, id, text, ts)``.
+def corpus_by_story(snapshots: DataFrame, comments: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The texts the keyword analysis reads, as ``(source, id, story_id, text, ts)``.
 
     Titles: one row per story polled in ``[as_of - 7d, as_of]``, the title of
     its latest such snapshot, timed by submission.  Comments: one row per
@@ -48,6 +48,7 @@ def keyword_corpus(snapshots: DataFrame, comments: DataFrame, as_of: dt.datetime
     ).select(
         F.lit("title").alias("source"),
         F.col("story_id").alias("id"),
+        "story_id",
         F.col("title").alias("text"),
         F.col("submitted_at").alias("ts"),
     )
@@ -56,12 +57,18 @@ def keyword_corpus(snapshots: DataFrame, comments: DataFrame, as_of: dt.datetime
     ).select(
         F.lit("comment").alias("source"),
         F.col("comment_id").alias("id"),
+        "story_id",
         F.col("text"),
         F.col("submitted_at").alias("ts"),
     )
     return titles.unionByName(texts)
 
 
+def keyword_corpus(snapshots: DataFrame, comments: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """:func:`corpus_by_story` without the story: ``(source, id, text, ts)``."""
+    return corpus_by_story(snapshots, comments, as_of).drop("story_id")
+
+
 def tokenize(df: DataFrame, text_col: str = "text", min_length: int = MIN_KEYWORD_LENGTH) -> DataFrame:
     """One row per cleaned word occurrence of ``text_col``, as column ``keyword``.
 

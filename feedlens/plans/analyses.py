@@ -69,6 +69,26 @@ def keyword_counts(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DE
     return kw.keyword_counts(keyword_tokens(spark, tables_dir, as_of), as_of)
 
 
+def keyword_spike_sources(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per trending keyword, the stories whose title or comments it comes from, with their shares.
+
+    Counts the occurrences of the last 24 hours; a keyword's counts add up to its
+    ``recent_count`` in :func:`trending_keywords`.
+    """
+    t = FeedTables(spark, tables_dir)
+    corpus = kw.corpus_by_story(t.story_snapshots, t.comments, as_of)
+    recent = corpus.where(F.col("ts") >= ts_literal(as_of - dt.timedelta(hours=RECENT_HOURS))).select("source", "story_id", "text")
+    tokens = kw.remove_stopwords(kw.tokenize(recent), kw.load_stopwords(spark, t.extra_stopwords))
+    per_story = tokens.groupBy("keyword", "story_id").agg(
+        F.count_if(F.col("source") == "title").alias("title_count"), F.count_if(F.col("source") == "comment").alias("comment_count")
+    )
+    both = F.col("title_count") + F.col("comment_count")
+    totals = per_story.groupBy("keyword").agg(F.sum(both).alias("total"))
+    return per_story.join(totals, "keyword").select(
+        "keyword", "story_id", "title_count", "comment_count", (both / F.col("total")).alias("share")
+    )
+
+
 def trending_keywords(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, poll_id: str | None = None
 ) -> DataFrame:

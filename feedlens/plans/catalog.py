@@ -7,7 +7,7 @@ the job's docstring.
 
 from __future__ import annotations
 
-from feedlens.plans import analyses, backfill, capture_log, history, ingest, models, poll, sketches
+from feedlens.plans import analyses, backfill, backlog, capture_log, compaction, history, ingest, models, poll, sketches, topics
 from feedlens.streaming import feeds
 
 JOBS = {
@@ -76,6 +76,14 @@ JOBS = {
     "keyword_top5_history": backfill.keyword_top5_history,
     "story_score_forecast": models.story_score_forecast,
     "keyword_burst_model": models.keyword_burst_model,
+    "domain_point_share": history.domain_point_share,
+    "submission_time_outcomes": history.submission_time_outcomes,
+    "keyword_spike_sources": analyses.keyword_spike_sources,
+    "keyword_first_spike": backfill.keyword_first_spike,
+    "story_rank_trajectory": backlog.story_rank_trajectory,
+    "comment_reply_depth": backlog.comment_reply_depth,
+    "compact_stores": compaction.compact_stores,
+    "discussion_topics": topics.discussion_topics,
     "run_poll": poll.run_poll_job,
     "gold_rerun_insert_if_absent": poll.gold_rerun_insert_if_absent,
     "stream_capture": feeds.stream_capture,

@@ -226,6 +226,49 @@ def domain_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def domain_point_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and domain: stories polled, points they gained, and the share of all points gained that day.
+
+    A story's gain on a day runs from its last score before that day, or else its first one that day;
+    a loss counts as 0.  A story that lost its URL stays with the last domain it had.
+    Snapshots are first reduced to a row per story and day.
+    """
+    snaps = FeedTables(spark, tables_dir).story_snapshots
+    daily = snaps.groupBy("story_id", F.to_date("polled_at").alias("day")).agg(
+        F.min_by("score", _order()).cast("bigint").alias("first"),
+        F.max_by("score", _order()).cast("bigint").alias("last"),
+        F.max_by("domain", F.when(F.col("domain").isNotNull(), _order())).alias("domain"),
+    )
+    days = Window.partitionBy("story_id").orderBy("day")
+    gains = daily.select(
+        "day",
+        F.last("domain", ignorenulls=True).over(days).alias("domain"),
+        F.greatest(F.col("last") - F.coalesce(F.lag("last").over(days), "first"), F.lit(0)).alias("gain"),
+    )
+    per_domain = gains.groupBy("day", "domain").agg(F.count(F.lit(1)).alias("stories"), F.sum("gain").alias("points"))
+    per_day = per_domain.groupBy("day").agg(F.sum("points").alias("day_points"))
+    share = F.when(F.col("day_points") > 0, F.col("points") / F.col("day_points"))
+    return per_domain.where(F.col("domain").isNotNull()).join(per_day, "day").select(
+        "day", "domain", "stories", "points", "day_points", share.alias("share")
+    )
+
+
+def submission_time_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC weekday (1 is Monday) and hour of submission: stories, their mean peaks, and the share that reached ``top``."""
+    per_story = FeedTables(spark, tables_dir).story_snapshots.groupBy("story_id").agg(
+        F.max_by("submitted_at", _order()).alias("submitted_at"),
+        F.max("score").alias("peak_score"),
+        F.max("comment_count").alias("peak_comments"),
+        F.max((F.col("story_type") == "top").cast("int")).alias("reached_top"),
+    )
+    return per_story.groupBy((F.weekday("submitted_at") + 1).alias("weekday"), F.hour("submitted_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("stories"),
+        F.avg("peak_score").alias("mean_peak_score"),
+        F.avg("peak_comments").alias("mean_peak_comments"),
+        F.avg("reached_top").alias("top_share"),
+    )
+
+
 def keyword_cooccurrence(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, min_titles: int = 3
 ) -> DataFrame:

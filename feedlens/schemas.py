@@ -16,6 +16,9 @@ API_RESPONSES = _struct(
     ("poll_id", _S), ("polled_at", _TS), ("path", _S), ("status", _I), ("body", _S),
 )
 
+# Responses of a poller whose polls are delivered late and in pieces.
+RESPONSE_BACKLOG = T.StructType([T.StructField("delivery", _L, True), *API_RESPONSES.fields])
+
 # The raw capture log: one row per captured payload.
 BRONZE_ITEMS = _struct(
     ("ingest_seq", _L), ("entity_type", _S), ("entity_id", _L), ("source_listing", _S),
@@ -61,6 +64,7 @@ ITEM = _struct(
 
 TABLE_SCHEMAS = {
     "api_responses": API_RESPONSES,
+    "response_backlog": RESPONSE_BACKLOG,
     "bronze_items": BRONZE_ITEMS,
     "story_snapshots": STORY_SNAPSHOTS,
     "comments": COMMENTS,

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("api_responses", "bronze_items", "story_snapshots", "comments", "extra_stopwords")
+TABLES = ("api_responses", "response_backlog", "bronze_items", "story_snapshots", "comments", "extra_stopwords")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
