@@ -47,7 +47,7 @@ def _merge(store: FeedStore, bronze: DataFrame, entity_type: str, table: str, to
     """
     classified = silver.classify(bronze, entity_type).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.quarantine(silver.rejects(classified).dropDuplicates(["ingest_seq"]), table, batch)
+        store.quarantine(silver.rejects(classified).dropDuplicates(["poll_id", "ingest_seq"]), table, batch)
         inserted = store.insert_if_absent(to_rows(classified), table, batch, bounds=bounds)
         log.info("%d new rows in %s", inserted.count, table)
         return inserted
@@ -69,12 +69,13 @@ def merge_snapshots(store: FeedStore, bronze: DataFrame, batch: str | None = Non
     return _merge(store, bronze, "story", "story_snapshots", to_rows, batch, bounds)
 
 
-def merge_comments(store: FeedStore, bronze: DataFrame, batch: str | None = None, arrival_order: bool = False) -> InsertResult:
+def merge_comments(
+    store: FeedStore, bronze: DataFrame, batch: str | None = None, order: tuple[str, ...] = ("first_seen_at", "ingest_seq")
+) -> InsertResult:
     """Normalise captured comments and insert those whose id the store lacks.
 
-    The first capture of a comment wins, so later edits never replace it.
+    The first capture of a comment, by ``order``, wins, so later edits never replace it.
     """
-    order = ["ingest_seq"] if arrival_order else ["first_seen_at", "ingest_seq"]
 
     def to_rows(classified: DataFrame) -> DataFrame:
         good = silver.typed_comments(classified)

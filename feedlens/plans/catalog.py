@@ -82,6 +82,7 @@ JOBS = {
     "keyword_first_spike": backfill.keyword_first_spike,
     "story_rank_trajectory": backlog.story_rank_trajectory,
     "comment_reply_depth": backlog.comment_reply_depth,
+    "catch_up_backlog": backlog.catch_up_backlog,
     "compact_stores": compaction.compact_stores,
     "discussion_topics": topics.discussion_topics,
     "run_poll": poll.run_poll_job,
@@ -92,4 +93,5 @@ JOBS = {
     "stream_keyword_totals": feeds.stream_keyword_totals,
     "stream_domain_totals": feeds.stream_domain_totals,
     "run_stream": feeds.run_stream,
+    "stream_top_story_entries": feeds.stream_top_story_entries,
 }

@@ -44,12 +44,22 @@ RANGE_COLUMNS = {
     "bronze_items": "polled_at",
     "comments": "comment_id",
 }
+# Results of one poll share its instant, but a label may be reused for another one,
+# so these are narrowed only when the caller gives the bounds.
+RESULT_RANGES = {"trending_keywords": "computed_at", "story_velocity": "computed_at", "domain_stats": "computed_at"}
+
+
+def _since(df: DataFrame, name: str, start, partitioned: bool) -> DataFrame:
+    """Rows of ``df`` not older than ``start`` by the column whose date partitions the table."""
+    part_col, source_col = PARTITIONS[name]
+    out = df.where(F.col(source_col) >= F.lit(start))
+    return out.where(F.col(part_col) >= F.to_date(F.lit(start))) if partitioned else out
 
 
 def _within(df: DataFrame, name: str, bounds: tuple, partitioned: bool) -> DataFrame:
     """Rows of ``df`` whose range column lies within ``bounds`` (and, when stored
     partitioned by that column's date, only the partitions of those dates)."""
-    col = RANGE_COLUMNS[name]
+    col = (RANGE_COLUMNS | RESULT_RANGES)[name]
     lo, hi = bounds
     out = df.where(F.col(col).between(F.lit(lo), F.lit(hi)))
     part_col, source_col = PARTITIONS.get(name, (None, None))
@@ -84,7 +94,7 @@ class FeedStore:
         return os.path.join(self.root, name)
 
     def _appended(
-        self, name: str, batch: str | None = None, exclude_batch: str | None = None, bounds: tuple | None = None
+        self, name: str, batch: str | None = None, exclude_batch: str | None = None, bounds: tuple | None = None, since=None
     ) -> DataFrame | None:
         folder = self.path(name)
         if batch is not None:
@@ -101,22 +111,26 @@ class FeedStore:
             df = df.where(F.col("batch") != exclude_batch)
         if bounds is not None:
             df = _within(df, name, bounds, partitioned=True)
+        if since is not None:
+            df = _since(df, name, since, partitioned=True)
         return df.select(*schema.fieldNames())
 
-    def read(self, name: str, exclude_batch: str | None = None, bounds: tuple | None = None) -> DataFrame:
+    def read(self, name: str, exclude_batch: str | None = None, bounds: tuple | None = None, since=None) -> DataFrame:
         """Table ``name``: the base rows plus every row appended to the store.
 
         ``exclude_batch`` leaves out one batch's rows, so that a retried batch
         is checked against the table as it was before its first attempt.
         ``bounds`` keeps only rows whose range column (see ``RANGE_COLUMNS``)
-        lies within ``(low, high)``; the filter reaches the Parquet scans and
-        the date partitions.
+        lies within ``(low, high)``, ``since`` only rows from that instant on
+        (see ``PARTITIONS``); both filters reach the Parquet scans and the
+        date partitions.
         """
         parts = []
         if self.base_dir is not None and _exists(self.spark, table_path(self.base_dir, name)):
             base = read_table(self.spark, self.base_dir, name)
-            parts.append(base if bounds is None else _within(base, name, bounds, partitioned=False))
-        appended = self._appended(name, exclude_batch=exclude_batch, bounds=bounds)
+            base = base if bounds is None else _within(base, name, bounds, partitioned=False)
+            parts.append(base if since is None else _since(base, name, since, partitioned=False))
+        appended = self._appended(name, exclude_batch=exclude_batch, bounds=bounds, since=since)
         if appended is not None:
             parts.append(appended)
         if not parts:
