@@ -75,3 +75,13 @@ def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
             f"{sum(a.values())} vs {sum(b.values())} rows; only in Spark: {only_spark}; only in SQL: {only_sql}"
         )
     return sum(a.values())
+
+
+def assert_same_written(df, con, sql: str, folder: str) -> None:
+    """Like :func:`assert_same`, for results of millions of rows: DuckDB compares them, from Parquet files in ``folder``."""
+    df.write.mode("overwrite").parquet(folder)
+    columns = ", ".join(f'"{c}"' for c in df.columns)
+    con.sql(f"CREATE TEMP TABLE expected AS SELECT {columns} FROM ({sql.rstrip().rstrip(';')})")
+    con.sql(f"CREATE TEMP TABLE got AS SELECT {columns} FROM '{folder}/*.parquet'")
+    for one, other in (("expected", "got"), ("got", "expected")):
+        assert con.sql(f"SELECT * FROM {one} EXCEPT ALL SELECT * FROM {other} LIMIT 3").fetchall() == []
