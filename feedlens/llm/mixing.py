@@ -16,9 +16,9 @@ from feedlens.llm.tables import read_corpus, stored
 
 # By default a source's weight is its size to this power, which takes from large sources and gives to small ones.
 SMOOTHING = 0.7
-# No source is repeated more often than this on average, however small it is.
-MOST_REPEATS = 8.0
-# The chance that a Poisson number with a mean of MOST_REPEATS exceeds this is below one in 10^30.
+# A Poisson number with a larger mean is the sum of several, each with an equal part of the mean of at most this.
+_LARGEST_MEAN = 8.0
+# The chance that a Poisson number with a mean of _LARGEST_MEAN exceeds this is below one in 10^30.
 _LARGEST_COUNT = 80
 
 
@@ -40,7 +40,7 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, budget:
     weighed = stored(weighed, "source-sizes")
     all_weight, all_size = weighed.agg(F.sum("weight"), F.sum("size")).first()
     rate = F.col("weight") / F.lit(all_weight or 1.0) * F.lit((all_size or 0.0) * budget) / F.col("size")
-    return weighed.select("source", F.least(rate, F.lit(MOST_REPEATS)).alias("rate"))
+    return weighed.select("source", rate.alias("rate"))
 
 
 def _distribution(mean):
@@ -62,11 +62,17 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     documents of a source without a rate are left out.  A column of ``docs`` named
     ``copy`` gives way to the new one.
     """
-    tables = stored(rates.select(F.col("source").alias("_source"), _distribution(F.col("rate")).alias("_upto")), "poisson-tables")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11).cast("double") + 0.5) / float(1 << 53)
+    parts = F.greatest(F.ceil(F.col("rate") / _LARGEST_MEAN), F.lit(1)).cast("int")
+    tables = rates.select(F.col("source").alias("_source"), parts.alias("_parts"), _distribution(F.col("rate") / parts).alias("_upto"))
+    tables = stored(tables, "poisson-tables")
+
+    def uniform(part):
+        return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", part), 11).cast("double") + 0.5) / float(1 << 53)
+
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))  # keeps their names apart from ours
-    joined = rows.withColumn("_u", uniform).join(tables, F.col("row.source").eqNullSafe(F.col("_source")))
-    count = F.size(F.filter("_upto", lambda below: below <= F.col("_u")))
+    joined = rows.join(tables, F.col("row.source").eqNullSafe(F.col("_source")))
+    draws = F.transform(F.sequence(F.lit(1), F.col("_parts")), uniform)
+    count = F.aggregate(draws, F.lit(0), lambda n, u: n + F.size(F.filter("_upto", lambda below: below <= u)))
     copies = joined.withColumn("_n", count).where("_n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
     placed = copies.select("row", "copy", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy").alias("_place"))
     shuffled = placed.repartition("_place").sortWithinPartitions(F.xxhash64("_place"))

@@ -173,6 +173,15 @@ def test_poisson_copies_meet_the_weights(spark, docs, nothing):
     assert set(mixing.mix_documents(docs).columns) == {*docs.columns, "copy"}
 
 
+def test_small_sources_are_repeated_as_often_as_their_weight_needs(spark):
+    rows = [(i, "word", "large") for i in range(19_000)] + [(i, "word", "small") for i in range(19_000, 19_100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("large", 1.0), ("small", 1.0)], "source string, weight double")
+    mixed = mixing.replicate(docs, mixing.repetition_rates(docs, weights))
+    copies = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert copies["large"] == pytest.approx(9550, rel=0.05) and copies["small"] == pytest.approx(9550, rel=0.05)
+
+
 def _statistics(text):
     text = text or ""
     words = [w for w in re.split("[\x20\x09-\x0d]+", text) if w]
