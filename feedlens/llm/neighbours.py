@@ -4,7 +4,7 @@ Every vector has a long string of hash bits in each tree: the sides of random
 planes it lies on.  A tree is the sorted array of its strings, and all strings
 that share a prefix with a query stand together there.  A search descends to the
 longest matches in every tree, then ascends in all trees at once, one bit at a
-time, until it has met enough candidates; these are compared exactly.
+time, until it has met enough different candidates; these are compared exactly.
 
 The vectors are dealt into shards of a bounded size with a forest each.  A block of
 queries visits every shard, and the best of all shards are merged.
@@ -62,24 +62,35 @@ class Forest:
         high = low + (1 << (HASH_BITS - level))
         return tuple(np.stack([np.searchsorted(s, q) for s, q in zip(self.strings, ends, strict=True)]) for ends in (low, high))
 
-    def candidates(self, queries: np.ndarray, matches: float):
-        """For each query, the rows met when the trees' matches first add up to ``matches``."""
+    def candidates(self, queries: np.ndarray, matches: float, least: int):
+        """For each query, the rows met when the trees' matches first add up to ``matches`` and ``least`` rows, or all there are, are among them."""
         hashed = hash_strings(queries, len(self.strings))
         begin = np.zeros(hashed.shape, np.int64)
         end = np.full(hashed.shape, self.size)
+        reached = np.zeros(len(queries), np.int64)
         waiting = np.arange(len(queries))
         for level in range(HASH_BITS, 0, -1):
             low, high = self._ranges(hashed[:, waiting], level)
             done = (high - low).sum(0) >= matches
             begin[:, waiting[done]], end[:, waiting[done]] = low[:, done], high[:, done]
+            reached[waiting[done]] = level
             waiting = waiting[~done]
             if not len(waiting):
                 break
         for q in range(len(queries)):
-            met = np.zeros(self.size, bool)
-            for order, a, b in zip(self.order, begin[:, q], end[:, q], strict=True):
-                met[order[a:b]] = True
-            yield np.flatnonzero(met)
+            met = self._met(begin[:, q], end[:, q])
+            # The trees may have met the same few rows again and again.
+            while len(met) < min(least, self.size):
+                reached[q] -= 1
+                low, high = self._ranges(hashed[:, q : q + 1], reached[q])
+                met = self._met(low[:, 0], high[:, 0])
+            yield met
+
+    def _met(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        met = np.zeros(self.size, bool)
+        for order, a, b in zip(self.order, begin, end, strict=True):
+            met[order[a:b]] = True
+        return np.flatnonzero(met)
 
 
 def _search_shard(rows: pd.DataFrame, queries: pd.DataFrame, nearest: int, matches: float) -> pd.DataFrame:
@@ -90,7 +101,7 @@ def _search_shard(rows: pd.DataFrame, queries: pd.DataFrame, nearest: int, match
             continue
         vectors, q = np.stack(same["embedding"]), np.stack(asked["embedding"])
         ids, own = same["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-        for i, met in enumerate(Forest(vectors).candidates(q, max(matches * len(vectors), 2 * nearest))):
+        for i, met in enumerate(Forest(vectors).candidates(q, max(matches * len(vectors), 2 * nearest), nearest + 1)):  # one may be the query
             met = met[ids[met] != own[i]]
             score = (vectors[met] * q[i]).sum(1)
             best = np.argsort(-score, kind="stable")[:nearest]

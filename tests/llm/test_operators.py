@@ -222,6 +222,15 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_vectors(table.where("false"), table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize(("rows", "copies"), [(10, 1), (500, 16)])
+def test_small_tables_give_all_neighbours(spark, rows, copies):
+    vectors = np.random.default_rng(5).standard_normal((rows, 16))
+    vectors[:copies] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, table.where("vec_id = 0"))
+    assert found.count() == min(20, rows - 1)
+
+
 def test_text_scores_learn_from_training_texts(spark, nothing):
     chance = random.Random(4)
     words = ["".join(chance.choices("aeinorst", k=chance.randint(2, 6))) for _ in range(200)]
