@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import read_corpus, stored
+from feedlens.llm.tables import read_corpus, row_key, stored
 
 # By default a source's weight is its size to this power, which takes from large sources and gives to small ones.
 SMOOTHING = 0.7
@@ -58,7 +58,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` with each row repeated a Poisson number of times, in a global random order.
 
     Adds ``copy`` (from 1).  The order and the counts depend on ``doc_id`` and
-    ``seed`` alone.  Rows that share a ``doc_id`` are repeated equally often;
+    ``seed`` alone, and on the text where ``doc_id`` is null.  Rows that share a
+    ``doc_id``, or a text without one, are repeated equally often;
     documents of a source without a rate are left out.  A column of ``docs`` named
     ``copy`` gives way to the new one.
     """
@@ -66,15 +67,17 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     tables = rates.select(F.col("source").alias("_source"), parts.alias("_parts"), _distribution(F.col("rate") / parts).alias("_upto"))
     tables = stored(tables, "poisson-tables")
 
+    key = F.when(F.col("row.doc_id").isNull(), row_key("row.doc_id", "row.text")).otherwise(F.xxhash64("row.doc_id"))
+
     def uniform(part):
-        return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", part), 11).cast("double") + 0.5) / float(1 << 53)
+        return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_key", part), 11).cast("double") + 0.5) / float(1 << 53)
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))  # keeps their names apart from ours
-    joined = rows.join(tables, F.col("row.source").eqNullSafe(F.col("_source")))
+    joined = rows.withColumn("_key", key).join(tables, F.col("row.source").eqNullSafe(F.col("_source")))
     draws = F.transform(F.sequence(F.lit(1), F.col("_parts")), uniform)
     count = F.aggregate(draws, F.lit(0), lambda n, u: n + F.size(F.filter("_upto", lambda below: below <= u)))
     copies = joined.withColumn("_n", count).where("_n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-    placed = copies.select("row", "copy", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy").alias("_place"))
+    placed = copies.select("row", "copy", F.xxhash64(F.lit(seed + 1), "_key", "copy").alias("_place"))
     shuffled = placed.repartition("_place").sortWithinPartitions(F.xxhash64("_place"))
     return shuffled.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "copy"], "copy")
 

@@ -182,6 +182,13 @@ def test_small_sources_are_repeated_as_often_as_their_weight_needs(spark):
     assert copies["large"] == pytest.approx(9550, rel=0.05) and copies["small"] == pytest.approx(9550, rel=0.05)
 
 
+def test_documents_without_a_number_keep_their_expected_copies(spark):
+    docs = spark.createDataFrame([(None, f"text {i}", "one") for i in range(4000)], "doc_id long, text string, source string")
+    mixed = mixing.mix_documents(docs)
+    assert mixed.count() == pytest.approx(4000, rel=0.1)
+    assert mixed.select("text").distinct().count() == pytest.approx(4000 * (1 - math.exp(-1)), rel=0.1)
+
+
 def _statistics(text):
     text = text or ""
     words = [w for w in re.split("[\x20\x09-\x0d]+", text) if w]
