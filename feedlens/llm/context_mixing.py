@@ -8,12 +8,17 @@ predictions are combined in the logistic domain with weights picked by how well
 known the longest context is, and refined by a map from each mixed prediction to
 what came true.  The first byte of a word sees how the word before it closed.
 
-Because contexts reach no further back than that, a word's bits cost the same
-wherever it stands.  Each distinct word is therefore learned and scored once,
+Because these contexts reach no further back than that, spelling a word costs the
+same wherever it stands.  Each distinct word is therefore learned and spelled once,
 with its count, and texts only look their words up.  Weights and refinement are
 learned online: every bit is predicted without its own occurrence before
 it corrects them.  Tasks learn side by side and their weights are averaged.
 
+What words follow each other is learned from the counts of all pairs of neighbouring
+words.  After a word that is new, the next one is as likely as its spelling; the
+better known the word before is, the more the words seen after it count.  A training
+text is scored without one occurrence of each of its pairs.
+
 A text also shows its language as it goes on.  Its probability is the sum over
 the languages of the training texts, each word being likelier in a language by as
 much as the word's own counts say; this is what weighing the languages anew after
@@ -24,6 +29,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +49,8 @@ LANGUAGES = 15  # the commonest ones have counts of their own; all others share
 GATES = 24  # by the binary logarithm of the longest context's count
 LEVELS = 33  # of a mixed prediction in the refinement map, from -8 to 8 in the logistic domain
 OPENINGS = 4  # what came before a word: nothing, a letter, the end of a sentence, another character
+SPELLED = 200.0  # the next word's spelling counts as much as this many occurrences of the word before it
+PAIR_BLOCK_BYTES = 32 << 20  # of text, whose word pairs are counted in one group
 _BLOCK = 1 << 16
 _STARTS = np.cumsum([0, *(1 << b for b in SLOT_BITS)])
 _PRIOR = 0.05  # added to each counter
@@ -108,6 +116,45 @@ def later_bytes(words: pa.Array, counts: np.ndarray) -> Positions:
     return Positions(np.stack([_hash(x, k) for k, x in enumerate((b, two, four, so_far))]), follows.astype(np.int64), counts[word], word)
 
 
+def word_names(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word's bytes."""
+    words = words.cast(pa.large_binary())
+    bounds = np.asarray(words.buffers()[1]).view(np.int64)[words.offset : words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]].astype(np.uint64)
+    bounds = bounds - bounds[0]
+    place = (np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))).astype(np.uint64)
+    upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_hash(data + (place << np.uint64(8)), 11))])
+    return _hash(upto[bounds[1:]] - upto[bounds[:-1]], 12)
+
+
+def distinct_pairs(names: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all pairs of a word and the one before it, in order, and each word's place among them.
+
+    Before a text's first word stands the end mark of another text.
+    """
+    return np.unique(_hash(names[np.roll(codes, 1)], 13) + names[codes], return_inverse=True)
+
+
+def _planes(x: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second bytes, and so on, which compresses well."""
+    return x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+
+
+def _from_planes(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def count_pairs(rows: pa.Table) -> pa.Table:
+    """How often the word pairs of each chunk stand in all training texts; ``rows`` has one block of keys from every chunk."""
+    keys = [np.cumsum(_from_planes(k.as_py(), np.uint64)) for k in rows.column("keys")]
+    own = np.concatenate([_from_planes(c.as_py(), np.uint32) for c in rows.column("own")])
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(place, own).astype(np.uint64)[place]
+    ends = np.cumsum([len(k) for k in keys])
+    packed = [_planes(t) for t in np.split(total, ends[:-1])]
+    return pa.table({"chunk": rows.column("chunk"), "block": rows.column("block"), "followed": pa.array(packed, pa.binary())})
+
+
 def _bits(at: Positions) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each of the eight bits, from the highest: the slots of its contexts, and its value."""
     node = np.ones(len(at.byte), np.uint64)
@@ -178,6 +225,21 @@ def log10_probability(model: Model, at: Positions, n: int) -> np.ndarray:
 # --- the jobs -----------------------------------------------------------------
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Tables built and stored meanwhile leave no shuffle files behind, as nothing reads these again."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def tokens_of(texts: pa.Array) -> pa.Array:
     """Each text's words in lower case (A-Z only), followed by the end mark, an empty word."""
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
@@ -186,15 +248,17 @@ def tokens_of(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, empty), empty, closed))
 
 
-_CHUNK = "chunk long, doc_id long, held_out boolean, codes array<int>, code int, word binary, seen array<long>"
+_CHUNK = "chunk long, doc_id long, held_out boolean, codes array<int>, code int, word binary, seen array<long>, block int, keys binary, own binary"
 
 
-def chunk_words(docs: DataFrame, languages: int, most_bytes: int = 32 << 20) -> DataFrame:
+def chunk_words(docs: DataFrame, languages: int, blocks: int, most_bytes: int = 32 << 20) -> DataFrame:
     """The documents in chunks that share a word list.
 
-    Gives a row for each document (``codes``: its words' places in the list) and a row
+    Gives a row for each document (``codes``: its words' places in the list), a row
     for each word of a chunk (``seen``: how often it followed each opening, and
-    stood in texts of each language, in documents that are not held out).
+    stood in texts of each language, in documents that are not held out), and a row for
+    each block of the chunk's word pairs (``keys``: the steps between their sorted keys,
+    ``own``: their counts in the chunk's documents that are not held out).
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,6 +287,7 @@ def chunk_words(docs: DataFrame, languages: int, most_bytes: int = 32 << 20) ->
                     pa.array(np.full(n, chunk)), rows.column("doc_id").cast(pa.int64()), rows.column("held_out"),
                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(codes)),
                     pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.list_(pa.int64())),
+                    pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()),
                 ],
                 names,
             )
@@ -233,12 +298,28 @@ def chunk_words(docs: DataFrame, languages: int, most_bytes: int = 32 << 20) ->
                     [
                         pa.array(np.full(m, chunk)), pa.nulls(m, pa.int64()), pa.nulls(m, pa.bool_()), pa.nulls(m, pa.list_(pa.int32())),
                         pa.array(np.arange(a, a + m, dtype=np.int32)), words.slice(a, m), lists,
+                        pa.nulls(m, pa.int32()), pa.nulls(m, pa.binary()), pa.nulls(m, pa.binary()),
+                    ],
+                    names,
+                )
+            keys, place = distinct_pairs(word_names(words), codes)
+            own = np.bincount(place, learned, len(keys)).astype(np.uint32)
+            block = (keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+            ends = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
+            for i in np.flatnonzero(np.diff(ends)):
+                part = slice(ends[i], ends[i + 1])
+                steps = np.diff(keys[part], prepend=np.uint64(0))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([chunk], pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.bool_()), pa.nulls(1, pa.list_(pa.int32())),
+                        pa.nulls(1, pa.int32()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.list_(pa.int64())),
+                        pa.array([i], pa.int32()), pa.array([_planes(steps)], pa.binary()), pa.array([_planes(own[part])], pa.binary()),
                     ],
                     names,
                 )
             chunk += 1
 
-    names = ["chunk", "doc_id", "held_out", "codes", "code", "word", "seen"]
+    names = ["chunk", "doc_id", "held_out", "codes", "code", "word", "seen", "block", "keys", "own"]
     return docs.select("doc_id", "text", "held_out", "language").mapInArrow(encode, _CHUNK)
 
 
@@ -352,12 +433,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(r["lang"]) for r in common]).cast("array<string>")
     language = F.coalesce(F.array_position(names, F.col("lang")), F.lit(0)).cast("int")  # 0: any other
     n_languages = len(common) + 1
-    chunks = stored(chunk_words(docs.withColumn("language", language), n_languages), "chunked-words")
+    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PAIR_BLOCK_BYTES + 1
+    chunks = stored(chunk_words(docs.withColumn("language", language), n_languages, blocks), "chunked-words")
     listed = chunks.where("word is not null")
     sums = [F.sum(F.col("seen")[i]).alias(f"after_{i}") for i in range(OPENINGS)]
     sums += [F.sum(F.col("seen")[OPENINGS + i]).alias(f"in_{i}") for i in range(n_languages)]
-    words = listed.groupBy("word").agg(*sums).withColumn("count", sum(F.col(f"after_{i}") for i in range(OPENINGS)))
-    words = stored(words, "corpus-words")
+    with shuffles_removed(spark):
+        words = listed.groupBy("word").agg(*sums).withColumn("count", sum(F.col(f"after_{i}") for i in range(OPENINGS)))
+        words = stored(words, "corpus-words")
+        pairs = chunks.where("keys is not null").select("chunk", "block", "keys", "own").groupBy("block")
+        followed = stored(pairs.applyInArrow(count_pairs, "chunk long, block int, followed binary"), "pair-counts")
     per_language = [F.coalesce(F.sum(f"in_{i}"), F.lit(0)) for i in range(n_languages)]
     n_tokens, n_distinct, *spoken = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1)), *per_language).first()
     share = (np.array(spoken) + 0.1) / (n_tokens + 0.1 * n_languages)
@@ -378,9 +463,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
             )
 
     priced = words.mapInArrow(price, "word binary, count long, cost double, ends int, size int, favour array<float>")
-    looked_up = listed.select(F.col("chunk").alias("of_chunk"), "code", "word").join(priced, "word").drop("word")
+    looked_up = listed.select(F.col("chunk").alias("of_chunk"), "code", "word").join(priced, "word")
 
-    def add_up(texts: pa.Table, prices: pa.Table) -> pa.Table:
+    def add_up(rows: pa.Table, prices: pa.Table) -> pa.Table:
+        texts = rows.filter(pc.is_null(rows.column("followed")))
+        pairs = rows.filter(pc.is_valid(rows.column("followed"))).sort_by("block")
         order = np.argsort(prices.column("code").to_numpy())
         count, cost, ends, size = (prices.column(c).to_numpy()[order] for c in ("count", "cost", "ends", "size"))
         favour = prices.column("favour").combine_chunks().flatten().to_numpy().reshape(-1, n_languages)[order]
@@ -390,15 +477,24 @@ def score_texts(docs: DataFrame) -> DataFrame:
         lists = texts.column("codes").combine_chunks()
         codes = lists.flatten().to_numpy()
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-        price_each = cost[codes] + opening_cost[openings(codes, bounds, closing), first[codes]]
+        spelled_each = (cost[codes] + opening_cost[openings(codes, bounds, closing), first[codes]]) * np.log(10) + np.log(SPELLED)
+        _, place = distinct_pairs(word_names(prices.column("word").combine_chunks())[order], codes)
+        followed = np.concatenate([_from_planes(p.as_py(), np.uint64) for p in pairs.column("followed")])[place].astype(float)
+        learned = np.repeat(~texts.column("held_out").to_numpy(), np.diff(bounds))
+        with np.errstate(divide="ignore"):
+            followed = np.log(followed - learned)
+        before = np.log(count[np.roll(codes, 1)] - learned + SPELLED)
 
         def per_text(x: np.ndarray) -> np.ndarray:
             return np.add.reduceat(x, bounds[:-1])
 
         length = np.diff(bounds)
-        by_language = np.stack([per_text(favour[codes, i].astype(float)) for i in range(n_languages)], 1) + np.log10(share)
+        def in_language(i: int) -> np.ndarray:
+            return per_text(np.logaddexp(followed, spelled_each + favour[codes, i] * np.log(10)) - before) / np.log(10)
+
+        by_language = np.stack([in_language(i) for i in range(n_languages)], 1) + np.log10(share)
         best = by_language.max(1)
-        score = per_text(price_each) + best + np.log10((10 ** (by_language - best[:, None])).sum(1))
+        score = best + np.log10((10 ** (by_language - best[:, None])).sum(1))
         spelled = per_text(size[codes] + 1)
         return pa.table(
             {
@@ -409,7 +505,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         )
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    texts = chunks.where("word is null").select("chunk", "doc_id", "held_out", "codes")
+    texts = chunks.where("codes is not null").select("chunk", "doc_id", "held_out", "codes").unionByName(followed, allowMissingColumns=True)
     return texts.groupBy("chunk").cogroup(looked_up.groupBy("of_chunk")).applyInArrow(add_up, schema)
 
 

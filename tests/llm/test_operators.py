@@ -258,6 +258,18 @@ def test_text_scores_learn_from_training_texts(spark, nothing):
     assert context_mixing.score_texts(nothing.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_text_scores_tell_the_order_of_words(spark):
+    chance = random.Random(6)
+    words = ["".join(chance.choices("aeinorst", k=5)) for _ in range(100)]
+    starts = [chance.randrange(100) for _ in range(400)]
+    texts = [" ".join(words[(a + i) % 100] for i in range(40)) for a in starts]  # each word has its own successor
+    shuffled = [" ".join(chance.sample(t.split(), 40)) for t in texts[:20]]
+    rows = [(i, t, "en", i < 20 or i >= 400) for i, t in enumerate(texts + shuffled)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, held_out boolean")
+    scored = context_mixing.score_texts(table).toPandas().set_index("doc_id")["bits_per_byte"]
+    assert (scored[400:].to_numpy() > scored[:20].to_numpy() + 0.3).all()
+
+
 def test_classifier_on_held_out_documents(spark, nothing):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     documents, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
