@@ -80,10 +80,14 @@ def exchange(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[
     where = np.repeat(np.arange(len(loose)), [len(b) for b in loose])
     fill = np.bincount(where, size, len(loose)).astype(np.int64)
     settled = np.zeros(len(loose), bool)
+    changed = False  # since the bins were last all unsettled
     while True:
         donors = np.flatnonzero(~settled & (fill > 0) & (fill < capacity))
         if not len(donors):
-            break
+            if not changed:
+                break
+            settled[:], changed = False, False
+            continue
         donor = int(donors[fill[donors].argmin()])
         own = np.flatnonzero(where == donor)
         own = own[np.unique(size[own], return_index=True)[1]][::-1]  # one of each length is enough to try
@@ -103,6 +107,7 @@ def exchange(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[
         if given is None:
             settled[donor] = True
             continue
+        changed = True
         _, to, back = best
         where[given] = to
         moved = int(size[given].sum())

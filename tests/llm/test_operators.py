@@ -74,6 +74,8 @@ def test_exchange_empties_bins():
         bins = packing.exchange(loose, lengths, 100)
         assert sorted(i for b in bins for i in b) == list(range(80)) and max(lengths[b].sum() for b in bins) <= 100
         assert len(bins) <= -(-lengths.sum() // 100) + 1
+        again = packing.exchange(bins, lengths, 100)
+        assert sorted(lengths[b].sum() for b in again) == sorted(lengths[b].sum() for b in bins)
 
 
 def test_packing_holds_every_piece_once(docs, nothing):
