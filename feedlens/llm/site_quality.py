@@ -25,7 +25,7 @@ TRAINING_DOCUMENTS = 12_000
 # Words count as evidence if at least this share of the training documents hold them.
 KNOWN_IN = 0.002
 VOCABULARY = 1 << 15
-LEVELS = ("source", "lang")  # site, and path within the site
+LEVELS = ("source", "lang")  # stand for the site and the path within it in documents without an address
 _SHAPE = ["length", "variety", "symbols", "capitals", "digits", "lines"]
 
 
@@ -109,23 +109,24 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...] = LEVELS) -> DataFrame:
     """``(doc_id, text_score, site_share, score, accepted)`` for every row of ``docs``.
 
     ``score`` is the probability that the document is good, given its text and
-    its site.  Null sites and paths are groups of their own.  Without labels of
+    its site.  ``levels`` are the columns that name the site and the path within
+    it, outermost first.  Null sites and paths are groups of their own.  Without labels of
     both kinds every document is accepted.
     """
     model = fit_classifier(docs, labels)
     if model is None:
         half = F.lit(0.5)
         return docs.select("doc_id", half.alias("text_score"), half.alias("site_share"), half.alias("score"), F.lit(True).alias("accepted"))
-    judged = model.transform(_evidence(docs.select("doc_id", *LEVELS, "text")))
-    evidence = stored(judged.select("doc_id", *LEVELS, vector_to_array("probability")[1].alias("good")), "document-evidence")
-    posteriors, overall = site_posteriors(evidence)
-    named = posteriors.select(*[F.col(c).alias(f"_{c}") for c in LEVELS], F.col("posterior").alias("site_share"))
+    judged = model.transform(_evidence(docs.select("doc_id", *levels, "text")))
+    evidence = stored(judged.select("doc_id", *levels, vector_to_array("probability")[1].alias("good")), "document-evidence")
+    posteriors, overall = site_posteriors(evidence, levels)
+    named = posteriors.select(*[F.col(c).alias(f"_{c}") for c in levels], F.col("posterior").alias("site_share"))
     score = 1 / (1 + F.exp(-(_log_odds(F.col("good")) + _log_odds(F.col("site_share")) - _log_odds(F.lit(overall)))))
-    scored = evidence.join(named, _same(LEVELS)).withColumn("score", score)
+    scored = evidence.join(named, _same(levels)).withColumn("score", score)
     return scored.select("doc_id", F.col("good").alias("text_score"), "site_share", "score", (F.col("score") >= 0.5).alias("accepted"))
 
 

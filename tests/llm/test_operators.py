@@ -280,3 +280,11 @@ def test_classifier_on_held_out_documents(spark, nothing):
     assert judged.select(F.avg(right.cast("double"))).first()[0] > 0.97
     assert site_quality.classify(nothing, labels).count() == 0
     assert site_quality.classify(documents.limit(5), labels.where("false")).where("accepted").count() == 5
+
+
+def test_classifier_by_host_and_path(spark):
+    rows = [(i, "fine words here" if i % 2 else "poor stuff there", f"host{i % 2}", f"/{i % 3}", i % 2, 0) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, host string, path string, quality int, toxic int")
+    judged = site_quality.classify(table.drop("quality", "toxic"), table.select("doc_id", "quality", "toxic"), levels=("host", "path"))
+    shares = judged.groupBy(F.col("doc_id") % 2).agg(F.avg("site_share")).collect()
+    assert dict(map(tuple, shares))[1] > 0.5 > dict(map(tuple, shares))[0]
