@@ -10,18 +10,21 @@ backlog of polls is captured in one distributed pass.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.config import LISTINGS, STORIES_PER_LISTING
 from feedlens.functions import json as J
+from feedlens.operators.keys import first_per_key
 
 LISTING_PATH = r"^/(top|new|ask|show)stories\.json\z"
 ITEM_PATH = r"^/item/([0-9]+)\.json\z"
 
-# ``ingest_seq`` holds the second of the poll, the story's slot in it and the comment's
+# ``ingest_seq`` holds the number of the poll, the story's slot in it and the comment's
 # position (a story has 0 and its kids 1, 2, ...), from the highest bits down.
-_POLL_SHIFT = 31
+POLL_SHIFT = 31
 _SLOT_SHIFT = 23
 
 
@@ -79,10 +82,12 @@ def response_rejects(responses: DataFrame) -> DataFrame:
 def parse_listings(accepted_responses: DataFrame) -> DataFrame:
     """One row per position of each usable listing: ``(poll_id, polled_at, listing, rank, item_id)``.
 
-    A body that is not a JSON array of integers gives no rows.
+    A body that is not a JSON array of integers gives no rows.  If a poll got several
+    usable bodies for one listing, the first in binary order counts.
     """
     listings = _with_body(accepted_responses.where(F.col("kind") == "listing"))
-    ids = listings.select("poll_id", "polled_at", "listing", J.strict_long_array(F.col("_v")).alias("ids"))
+    ids = listings.select("poll_id", "polled_at", "listing", "body", J.strict_long_array(F.col("_v")).alias("ids"))
+    ids = first_per_key(ids.where("ids is not null"), ["poll_id", "listing"], ["body"])
     return ids.select(
         "poll_id", "polled_at", "listing", F.posexplode("ids").alias("pos", "item_id")
     ).select("poll_id", "polled_at", "listing", (F.col("pos") + 1).cast("int").alias("rank"), "item_id")
@@ -149,11 +154,13 @@ def item_payloads(accepted_responses: DataFrame) -> DataFrame:
     """Accepted item responses with their parse: ``(poll_id, item_id, body, valid, story_ok)``.
 
     ``valid`` is true for any valid JSON; ``story_ok`` for a JSON object with
-    an integer ``id``, the least a story payload must be.
+    an integer ``id``, the least a story payload must be.  There is one row for each
+    item of a poll: of several bodies, one fit for a story goes before one that is only
+    valid, and then the first in binary order counts.
     """
     items = _with_body(accepted_responses.where(F.col("kind") == "item"))
     v = F.col("_v")
-    return items.select(
+    payloads = items.select(
         "poll_id",
         "item_id",
         "body",
@@ -161,6 +168,7 @@ def item_payloads(accepted_responses: DataFrame) -> DataFrame:
         (J.is_object(F.col("body"), v) & J.strict_int(J.field(v, "id")).isNotNull()).alias("story_ok"),
         J.long_entries(J.field(v, "kids")).alias("kids"),
     )
+    return first_per_key(payloads, ["poll_id", "item_id"], [~F.col("story_ok"), ~F.col("valid"), "body"])
 
 
 def select_stories(listing_rows: DataFrame, items: DataFrame, per_listing: int = STORIES_PER_LISTING) -> DataFrame:
@@ -204,27 +212,32 @@ def listing_index(listing: Column) -> Column:
     return expr
 
 
-def capture_seq(polled_at: Column, listing: Column, rank: Column, kid_pos: Column, per_listing: int = STORIES_PER_LISTING) -> Column:
-    """Capture order: the poll's second, then listing order, rank and kid position.
+def capture_seq(poll_number: Column, listing: Column, rank: Column, kid_pos: Column, per_listing: int = STORIES_PER_LISTING) -> Column:
+    """Capture order: the poll's number, then listing order, rank and kid position.
 
     Computed from the row itself, so no shuffle is needed to number captures.  The
-    numbers are unique over all polls that start at least a second apart, with
-    up to 64 stories of a listing and 8 million comments of a story.
+    numbers are unique over all polls, with up to 64 stories of a listing and 8 million comments of a story.
     """
     slot = listing_index(listing) * F.lit(per_listing) + (rank - 1)
-    return F.shiftleft(F.unix_seconds(polled_at), _POLL_SHIFT) + F.shiftleft(slot.cast("bigint"), _SLOT_SHIFT) + kid_pos.cast("bigint")
+    return F.shiftleft(poll_number.cast("bigint"), POLL_SHIFT) + F.shiftleft(slot.cast("bigint"), _SLOT_SHIFT) + kid_pos.cast("bigint")
+
+
+def capture_rows(stories: DataFrame, items: DataFrame, numbers: dict[str, int], per_listing: int = STORIES_PER_LISTING) -> DataFrame:
+    """Raw capture rows of selected stories and their direct comments; ``numbers`` has each poll's own number."""
+    spark = stories.sparkSession
+    # A one-row range exploded into the polls is a relation whose size the planner knows.
+    numbered = spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(numbers)), "map<string, bigint>")).alias("poll_id", "poll_number"))
 
+    def seq(rows: DataFrame, kid_pos: Column) -> DataFrame:
+        order = capture_seq(F.col("poll_number"), F.col("listing"), F.col("rank"), kid_pos, per_listing)
+        return rows.join(numbered, "poll_id").withColumn("ingest_seq", order)
 
-def capture_rows(stories: DataFrame, items: DataFrame, per_listing: int = STORIES_PER_LISTING) -> DataFrame:
-    """Raw capture rows of selected stories and their direct comments."""
-    story_rows = stories.select(
+    story_rows = seq(stories, F.lit(0)).select(
         "poll_id", "polled_at", F.lit("story").alias("entity_type"), F.col("story_id").alias("entity_id"),
-        F.col("listing").alias("source_listing"), F.col("body").alias("raw_json"),
-        capture_seq(F.col("polled_at"), F.col("listing"), F.col("rank"), F.lit(0), per_listing).alias("ingest_seq"),
+        F.col("listing").alias("source_listing"), F.col("body").alias("raw_json"), "ingest_seq",
     )
-    comment_rows = comment_captures(stories, items).select(
+    comment_rows = seq(comment_captures(stories, items), F.col("kid_pos")).select(
         "poll_id", "polled_at", F.lit("comment").alias("entity_type"), F.col("comment_id").alias("entity_id"),
-        F.lit(None).cast("string").alias("source_listing"), F.col("body").alias("raw_json"),
-        capture_seq(F.col("polled_at"), F.col("listing"), F.col("rank"), F.col("kid_pos"), per_listing).alias("ingest_seq"),
+        F.lit(None).cast("string").alias("source_listing"), F.col("body").alias("raw_json"), "ingest_seq",
     )
     return story_rows.unionByName(comment_rows)

@@ -12,7 +12,7 @@ from feedlens.functions import json as J
 from feedlens.functions.text import extract_domain as domain_of
 from feedlens.operators import silver
 from feedlens.operators.keys import first_per_key
-from feedlens.plans.store import FeedStore, InsertResult
+from feedlens.plans.store import Extent, FeedStore, InsertResult
 from feedlens.session import fresh_folder
 from feedlens.sources.tables import FeedTables
 
@@ -38,35 +38,36 @@ def normalise_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.normalise_comments(_bronze(spark, tables_dir))
 
 
-def _merge(store: FeedStore, bronze: DataFrame, entity_type: str, table: str, to_rows, batch: str | None, bounds=None) -> InsertResult:
+def _merge(store: FeedStore, bronze: DataFrame, entity_type: str, table: str, to_rows, batch: str | None, extent: Extent) -> InsertResult:
     """Classify one entity type once, quarantine its rejects, insert its new rows.
 
     The classified rows feed two writes, so they are persisted (memory, then
     disk) between them instead of parsing every payload twice; a lost
     executor only recomputes its own part from the source.
     """
+    polls = extent.marks if table == "story_snapshots" else None
     classified = silver.classify(bronze, entity_type).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.quarantine(silver.rejects(classified).dropDuplicates(["poll_id", "ingest_seq"]), table, batch)
-        inserted = store.insert_if_absent(to_rows(classified), table, batch, bounds=bounds)
+        store.quarantine(silver.rejects(classified).dropDuplicates(["poll_id", "ingest_seq"]), table, batch, polls)
+        inserted = store.insert_if_absent(to_rows(classified), table, batch, extent)
         log.info("%d new rows in %s", inserted.count, table)
         return inserted
     finally:
         classified.unpersist()
 
 
-def merge_snapshots(store: FeedStore, bronze: DataFrame, batch: str | None = None, bounds: tuple | None = None) -> InsertResult:
+def merge_snapshots(store: FeedStore, bronze: DataFrame, batch: str | None = None, extent: Extent | None = None) -> InsertResult:
     """Normalise captured stories and insert the snapshots the store lacks.
 
     Rejected payloads are quarantined with their reason.  Per story and poll
-    the capture with the smallest ``ingest_seq`` wins.  ``bounds`` is the
-    range of poll times in ``bronze`` when the caller knows it.
+    the capture with the smallest ``ingest_seq`` wins.  ``extent`` is that of
+    the polls in ``bronze`` when the caller knows it.
     """
     def to_rows(classified: DataFrame) -> DataFrame:
         good = silver.typed_stories(classified)
         return first_per_key(good, ["story_id", "poll_id"], ["ingest_seq"]).select(*silver.SNAPSHOT_COLUMNS)
 
-    return _merge(store, bronze, "story", "story_snapshots", to_rows, batch, bounds)
+    return _merge(store, bronze, "story", "story_snapshots", to_rows, batch, extent or store.extent(bronze, "story_snapshots"))
 
 
 def merge_comments(
@@ -77,11 +78,14 @@ def merge_comments(
     The first capture of a comment, by ``order``, wins, so later edits never replace it.
     """
 
+    ids = bronze.where("entity_type = 'comment'").select(F.col("entity_id").alias("comment_id"))
+    extent = store.extent(ids, "comments")
+
     def to_rows(classified: DataFrame) -> DataFrame:
         good = silver.typed_comments(classified)
         return first_per_key(good, ["comment_id"], order).select(*silver.COMMENT_COLUMNS)
 
-    return _merge(store, bronze, "comment", "comments", to_rows, batch)
+    return _merge(store, bronze, "comment", "comments", to_rows, batch, extent)
 
 
 def snapshots_from_bronze_merge(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -2,67 +2,57 @@
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
-from feedlens.schemas import TABLE_SCHEMAS
+from feedlens.plans.store import PARTITIONS, FeedStore
 from feedlens.session import fresh_folder
-from feedlens.sources.tables import path_exists, read_table
 
-# The time whose UTC date says which day a row belongs to.
-DAY_OF = {"bronze_items": "polled_at", "story_snapshots": "polled_at", "comments": "submitted_at"}
+STORES = ("bronze_items", "story_snapshots", "comments")
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The folder of the newest complete rewrite under ``root``, if there is one."""
-    published = os.path.join(root, "published")
-    if not path_exists(spark, published):
-        return None
-    newest = spark.read.parquet(published).agg(F.max_by("version", F.struct("at", "version"))).first()[0]
-    return newest and os.path.join(root, newest)
+def compact(store: FeedStore, tables: Iterable[str] = STORES) -> None:
+    """Write some of the store's tables anew by day, with the rows of the base tables, and switch to the result in one step.
 
+    The day is the UTC date of the time that partitions the table.  Equal rows are kept once.  A day's
+    rows are brought together and its files are as large as the session's advisory partition size: small
+    days get one file, and large ones are split.  Batches that were added meanwhile stay as they are,
+    and the old folders stay for readers that still use them.
+    """
+    before, batch = store.manifest(), f"compacted-{uuid.uuid4().hex[:12]}"
+    written = {}
+    for name in tables:
+        day, time = PARTITIONS[name]
+        rows = store.read(name).distinct().withColumn(day, F.to_date(time)).hint("rebalance", day)
+        days = store.summarise(store.write(rows, name, batch), name, by_day=True)
+        written[name] = {f"{batch}/{d}": entry for d, entry in days.items()}
 
-def read_compacted(spark: SparkSession, version: str, name: str) -> DataFrame:
-    """Table ``name`` of one rewrite, with its ``day``, by which scans are pruned."""
-    schema = StructType([*TABLE_SCHEMAS[name].fields, StructField("day", DateType())])
-    return spark.read.schema(schema).parquet(os.path.join(version, name))
+    def switch(live: dict) -> None:
+        for name, entries in written.items():
+            added = {b: e for b, e in live.get(name, {}).items() if before.get(name, {}).get(b) != e}
+            live[name] = entries | added
+            live.setdefault("base", {})[name] = {"replaced": True}
 
+    store.change(switch)
 
-def compact(tables: dict[str, DataFrame], root: str) -> str:
-    """Write the tables anew under ``root`` and publish them together; returns the new version's folder.
 
-    Equal rows are kept once.  A day's rows are brought together and its files are
-    as large as the session's advisory partition size: small days get one file, and
-    large ones are split.  Readers that go by :func:`current_version` see the old
-    tables until all new ones are complete.  Older versions stay for readers that still use them.
-    """
-    version = f"version-{uuid.uuid4().hex}"
-    for name, rows in tables.items():
-        by_day = rows.distinct().withColumn("day", F.to_date(DAY_OF[name])).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(os.path.join(root, version, name))
-    spark = rows.sparkSession
-    mark = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("at"))
-    mark.coalesce(1).write.mode("append").parquet(os.path.join(root, "published"))
-    return os.path.join(root, version)
+def _rows_by_day(store: FeedStore, measure: str) -> DataFrame:
+    report = None
+    for name in STORES:
+        rows = store.read(name).groupBy(F.lit(name).alias("store"), F.to_date(PARTITIONS[name][1]).alias("day")).agg(F.count("*").alias(measure))
+        report = rows if report is None else report.unionByName(rows)
+    return report
 
 
 def compact_stores(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Rewrite the raw log, the snapshots and the comments by day; returns each day's rows before and after.
 
-    Starts from the newest rewrite under ``store_root`` or, without one, from ``tables_dir``.
+    The store lies under ``store_root`` and starts as the tables in ``tables_dir``.
     """
-    root = store_root or fresh_folder(spark, "compacted")
-    old = current_version(spark, root)
-    before = {name: read_compacted(spark, old, name).drop("day") if old else read_table(spark, tables_dir, name) for name in DAY_OF}
-    new = compact(before, root)
-    report = None
-    for name, time in DAY_OF.items():
-        was = before[name].select(F.to_date(time).alias("day"), F.lit(1).alias("was"), F.lit(0).alias("now"))
-        now = read_compacted(spark, new, name).select("day", F.lit(0).alias("was"), F.lit(1).alias("now"))
-        days = was.unionByName(now).groupBy(F.lit(name).alias("store"), "day").agg(F.sum("was").alias("rows_before"), F.sum("now").alias("rows_after"))
-        report = days if report is None else report.unionByName(days)
-    return report
+    store = FeedStore(spark, store_root or fresh_folder(spark, "compacted"), base_dir=tables_dir)
+    before = _rows_by_day(store, "rows_before")
+    compact(store)
+    return before.join(_rows_by_day(store, "rows_after"), ["store", "day"])

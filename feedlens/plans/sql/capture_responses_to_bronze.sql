@@ -34,15 +34,20 @@ expanded AS (
   FROM (SELECT poll_id, listing, story_id, unnest(generate_series(1, len(kids)))::INTEGER AS kid_pos, unnest(kids) AS comment_id
         FROM selected WHERE kids IS NOT NULL) k
   JOIN items i ON i.poll_id = k.poll_id AND i.item_id = k.comment_id AND i.valid
+),
+numbers AS (
+  SELECT poll_id, row_number() OVER (ORDER BY polled_at, poll_id) AS poll_number
+  FROM (SELECT poll_id, min(polled_at) AS polled_at FROM api_responses GROUP BY poll_id)
 )
 SELECT poll_id, polled_at, 'story' AS entity_type, story_id AS entity_id, listing AS source_listing, body AS raw_json,
-       (epoch(polled_at)::BIGINT << 31) + (((CASE listing WHEN 'top' THEN 0 WHEN 'new' THEN 1 WHEN 'ask' THEN 2 ELSE 3 END) * 3 + rank - 1)::BIGINT << 23) AS ingest_seq
-FROM selected
+       (poll_number << 31) + (((CASE listing WHEN 'top' THEN 0 WHEN 'new' THEN 1 WHEN 'ask' THEN 2 ELSE 3 END) * 3 + rank - 1)::BIGINT << 23) AS ingest_seq
+FROM selected JOIN numbers USING (poll_id)
 UNION ALL
 SELECT k.poll_id, s.polled_at, 'comment', k.comment_id, NULL, i.body,
-       (epoch(s.polled_at)::BIGINT << 31) + (((CASE s.listing WHEN 'top' THEN 0 WHEN 'new' THEN 1 WHEN 'ask' THEN 2 ELSE 3 END) * 3 + s.rank - 1)::BIGINT << 23) + k.kid_pos
+       (poll_number << 31) + (((CASE s.listing WHEN 'top' THEN 0 WHEN 'new' THEN 1 WHEN 'ask' THEN 2 ELSE 3 END) * 3 + s.rank - 1)::BIGINT << 23) + k.kid_pos
 FROM selected s
 JOIN (SELECT poll_id, listing, rank, story_id, unnest(generate_series(1, len(kids)))::BIGINT AS kid_pos, unnest(kids) AS comment_id
       FROM selected WHERE kids IS NOT NULL) k
   ON k.poll_id = s.poll_id AND k.listing = s.listing AND k.rank = s.rank
 JOIN items i ON i.poll_id = k.poll_id AND i.item_id = k.comment_id AND i.valid
+JOIN numbers n ON n.poll_id = s.poll_id

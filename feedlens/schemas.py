@@ -62,7 +62,11 @@ ITEM = _struct(
     ("score", _I), ("title", _S), ("descendants", _I),
 )
 
+# Keyword occurrences in comments by the hours they were written and first seen in.
+COMMENT_KEYWORD_HOURS = _struct(("keyword", _S), ("submitted_hour", _TS), ("seen_hour", _TS), ("occurrences", _L))
+
 TABLE_SCHEMAS = {
+    "comment_keyword_hours": COMMENT_KEYWORD_HOURS,
     "api_responses": API_RESPONSES,
     "response_backlog": RESPONSE_BACKLOG,
     "bronze_items": BRONZE_ITEMS,

@@ -9,6 +9,7 @@ part files (possibly partitioned).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def read_small_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file on any file system Spark knows; null if there is none."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def replace_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put ``text`` in a file's place in one step: readers find the old text or the new one."""
+    jvm = spark.sparkContext._jvm
+    fs_package = jvm.org.apache.hadoop.fs
+    target, new = fs_package.Path(path), fs_package.Path(f"{path}.{uuid.uuid4().hex}")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stream = target.getFileSystem(conf).create(new)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+    rename = getattr(fs_package, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    where = target.getFileSystem(conf).makeQualified(target)
+    fs_package.FileContext.getFileContext(where.toUri(), conf).rename(new, target, options)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 

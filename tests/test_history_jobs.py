@@ -2,12 +2,12 @@
 
 import datetime as dt
 import json
-import os
 
 from pyspark.sql import functions as F
 
 from datasets import data_dir
 from feedlens.plans import backfill, backlog, compaction, topics
+from feedlens.plans.store import FeedStore
 from feedlens.operators import responses as R
 
 T = dt.datetime(2026, 11, 30, 12, tzinfo=dt.timezone.utc)
@@ -58,9 +58,11 @@ def test_topic_shares_of_a_day_add_up(spark):
 
 
 def test_compacting_again_changes_nothing(spark, scratch):
+    store = FeedStore(spark, scratch, base_dir=data_dir("odd"))
     first = {tuple(r) for r in compaction.compact_stores(spark, data_dir("odd"), scratch).collect()}
-    version = compaction.current_version(spark, scratch)
+    earlier = store.read("comments")
     again = {tuple(r) for r in compaction.compact_stores(spark, data_dir("odd"), scratch).collect()}
     assert any(before > after for _, _, before, after in first)
     assert again == {(store, day, after, after) for store, day, _, after in first}
-    assert compaction.current_version(spark, scratch) != version and os.path.isdir(version)  # readers of the old version go on
+    assert not set(earlier.inputFiles()) & set(store.read("comments").inputFiles())
+    assert earlier.count() == store.read("comments").count()  # readers of the old folders go on

@@ -100,5 +100,7 @@ def test_capture_stream_takes_polls_in_pieces_and_retries_failures(spark, scratc
         jobs.await_all(jobs.capture_stream(spark, landing, store))
     assert failures and store.appended("poll_log").where("status = 'failed'").count() == 1
     expected = ingest.capture_responses_to_bronze(spark, source, os.path.join(scratch, "batch"))
-    columns = list(expected.columns)
-    assert rows(store.appended("bronze_items").select(*columns).toPandas(), columns) == rows(expected.toPandas(), columns)
+    # Polls are numbered in the order they are captured, so only the part below the poll's number is equal.
+    within = [(F.col(c) % 2**31 if c == "ingest_seq" else F.col(c)).alias(c) for c in expected.columns]
+    found, wanted = (df.select(*within).toPandas() for df in (store.appended("bronze_items"), expected))
+    assert rows(found, expected.columns) == rows(wanted, expected.columns)
