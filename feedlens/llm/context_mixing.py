@@ -14,15 +14,16 @@ with its count, and texts only look their words up.  Weights and refinement are
 learned online: every bit is predicted without its own occurrence before
 it corrects them.  Tasks learn side by side and their weights are averaged.
 
-What words follow each other is learned from the counts of all pairs of neighbouring
-words.  After a word that is new, the next one is as likely as its spelling; the
-better known the word before is, the more the words seen after it count.  A training
-text is scored without one occurrence of each of its pairs.
+Before a word is spelled, one more bit tells whether it is the one expected there: the
+word that most often followed the word before.  That bit is predicted like all others, from hashed
+contexts of the word before.  So passages that the training texts repeat cost little, and
+the same words in another order cost more.
 
 A text also shows its language as it goes on.  Its probability is the sum over
 the languages of the training texts, each word being likelier in a language by as
 much as the word's own counts say; this is what weighing the languages anew after
-every word comes to.  The text's ``lang`` is not looked at when it is scored.
+every word comes to.  In each language the probabilities of all words add up to 1, so those of
+all texts do.  The text's ``lang`` is not looked at when it is scored.
 """
 
 from __future__ import annotations
@@ -49,8 +50,6 @@ LANGUAGES = 15  # the commonest ones have counts of their own; all others share
 GATES = 24  # by the binary logarithm of the longest context's count
 LEVELS = 33  # of a mixed prediction in the refinement map, from -8 to 8 in the logistic domain
 OPENINGS = 4  # what came before a word: nothing, a letter, the end of a sentence, another character
-SPELLED = 200.0  # the next word's spelling counts as much as this many occurrences of the word before it
-PAIR_BLOCK_BYTES = 32 << 20  # of text, whose word pairs are counted in one group
 _BLOCK = 1 << 16
 _STARTS = np.cumsum([0, *(1 << b for b in SLOT_BITS)])
 _PRIOR = 0.05  # added to each counter
@@ -71,6 +70,7 @@ class Positions:
     byte: np.ndarray
     count: np.ndarray
     word: np.ndarray
+    bits: int = 8  # to predict of each byte, from the highest
 
 
 @dataclass
@@ -127,38 +127,36 @@ def word_names(words: pa.Array) -> np.ndarray:
     return _hash(upto[bounds[1:]] - upto[bounds[:-1]], 12)
 
 
-def distinct_pairs(names: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all pairs of a word and the one before it, in order, and each word's place among them.
+def expected_or_not(words: pa.Array, counts: np.ndarray, hits: np.ndarray) -> Positions:
+    """One bit after each word: whether the expected word follows; first all that it does, then all that it doesn't."""
+    two = np.frombuffer(pa.concat_arrays([pc.binary_slice(pc.binary_join_element_wise(pa.scalar(b"  "), words.cast(pa.binary()), b""), -2)]).buffers()[2], np.uint8)
+    last = two.reshape(-1, 2).astype(np.uint64)
+    common = np.log2(counts + 1).astype(np.uint64)
+    known = (_CLOSING[two[1::2]].astype(np.uint64), common, last[:, 0] | last[:, 1] << np.uint64(8), word_names(words))
+    contexts = np.stack([_hash(x, 2000 + k) for k, x in enumerate(known)])
+    n = np.arange(len(words))
+    return Positions(np.tile(contexts, 2), np.repeat([128, 0], len(n)), np.concatenate([hits, counts - hits]).astype(float), np.tile(n, 2), 1)
 
-    Before a text's first word stands the end mark of another text.
-    """
-    return np.unique(_hash(names[np.roll(codes, 1)], 13) + names[codes], return_inverse=True)
-
-
-def _planes(x: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second bytes, and so on, which compresses well."""
-    return x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
 
+def successors(codes: np.ndarray, learned: np.ndarray, v: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``v`` words, the one that most often followed it where ``learned``, and how often (0: never).
 
-def _from_planes(packed: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
-
-
-def count_pairs(rows: pa.Table) -> pa.Table:
-    """How often the word pairs of each chunk stand in all training texts; ``rows`` has one block of keys from every chunk."""
-    keys = [np.cumsum(_from_planes(k.as_py(), np.uint64)) for k in rows.column("keys")]
-    own = np.concatenate([_from_planes(c.as_py(), np.uint32) for c in rows.column("own")])
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(place, own).astype(np.uint64)[place]
-    ends = np.cumsum([len(k) for k in keys])
-    packed = [_planes(t) for t in np.split(total, ends[:-1])]
-    return pa.table({"chunk": rows.column("chunk"), "block": rows.column("block"), "followed": pa.array(packed, pa.binary())})
+    Before a text's first word stands the end mark of another text.
+    """
+    pairs, n = np.unique((np.roll(codes, 1).astype(np.int64) * v + codes)[learned], return_counts=True)
+    before, after = np.divmod(pairs, v)
+    first = np.flatnonzero(np.diff(before, prepend=-1))
+    next_, count = np.zeros(v, np.int64), np.zeros(v, np.int64)
+    if len(first):
+        best = np.maximum.reduceat(n << 32 | after, first)
+        next_[before[first]], count[before[first]] = best & 0xFFFF_FFFF, best >> 32
+    return next_, count
 
 
 def _bits(at: Positions) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each of the eight bits, from the highest: the slots of its contexts, and its value."""
     node = np.ones(len(at.byte), np.uint64)
-    for i in range(7, -1, -1):
+    for i in range(7, 7 - at.bits, -1):
         mixed = (at.contexts ^ (node * _MIX)) * _MIX
         slots = np.stack([(mixed[k] >> np.uint64(64 - b)).astype(np.int64) + _STARTS[k] for k, b in enumerate(SLOT_BITS)])
         bit = (at.byte >> i) & 1
@@ -191,7 +189,7 @@ def _level(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def learn(model: Model, at: Positions, gradient: np.ndarray, curvature: np.ndarray, step: int = 50_000) -> None:
     """Go over the positions once, correcting weights and refinement after every ``step`` of them."""
     for a in range(0, len(at.byte), step):
-        part = Positions(at.contexts[:, a : a + step], at.byte[a : a + step], at.count[a : a + step], at.word[a : a + step])
+        part = Positions(at.contexts[:, a : a + step], at.byte[a : a + step], at.count[a : a + step], at.word[a : a + step], at.bits)
         for slots, bit in _bits(part):
             x, gate = _inputs(model, slots, bit, without=True)
             mixed = sum(x[k] * model.weights[gate, k] for k in range(CONTEXTS))
@@ -248,17 +246,16 @@ def tokens_of(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, empty), empty, closed))
 
 
-_CHUNK = "chunk long, doc_id long, held_out boolean, codes array<int>, code int, word binary, seen array<long>, block int, keys binary, own binary"
+_CHUNK = "chunk long, doc_id long, held_out boolean, codes array<int>, code int, word binary, seen array<long>, next long, next_count long"
 
 
-def chunk_words(docs: DataFrame, languages: int, blocks: int, most_bytes: int = 32 << 20) -> DataFrame:
+def chunk_words(docs: DataFrame, languages: int, most_bytes: int = 32 << 20) -> DataFrame:
     """The documents in chunks that share a word list.
 
-    Gives a row for each document (``codes``: its words' places in the list), a row
-    for each word of a chunk (``seen``: how often it followed each opening, and
-    stood in texts of each language, in documents that are not held out), and a row for
-    each block of the chunk's word pairs (``keys``: the steps between their sorted keys,
-    ``own``: their counts in the chunk's documents that are not held out).
+    Gives a row for each document (``codes``: its words' places in the list) and a row
+    for each word of a chunk.  ``seen``: how often it followed each opening, and
+    stood in texts of each language, in documents that are not held out; ``next`` and
+    ``next_count``: the name of the word that most often followed it there, and how often.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,10 +284,12 @@ def chunk_words(docs: DataFrame, languages: int, blocks: int, most_bytes: int =
                     pa.array(np.full(n, chunk)), rows.column("doc_id").cast(pa.int64()), rows.column("held_out"),
                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(codes)),
                     pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.list_(pa.int64())),
-                    pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()),
+                    pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
                 ],
                 names,
             )
+            follows, next_count = successors(codes, learned, v)
+            follows = word_names(words)[follows].view(np.int64)
             for a in range(0, v, 50_000):
                 m = min(50_000, v - a)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(m + 1, dtype=np.int32) * counts.shape[1]), pa.array(counts[a : a + m].ravel()))
@@ -298,28 +297,13 @@ def chunk_words(docs: DataFrame, languages: int, blocks: int, most_bytes: int =
                     [
                         pa.array(np.full(m, chunk)), pa.nulls(m, pa.int64()), pa.nulls(m, pa.bool_()), pa.nulls(m, pa.list_(pa.int32())),
                         pa.array(np.arange(a, a + m, dtype=np.int32)), words.slice(a, m), lists,
-                        pa.nulls(m, pa.int32()), pa.nulls(m, pa.binary()), pa.nulls(m, pa.binary()),
-                    ],
-                    names,
-                )
-            keys, place = distinct_pairs(word_names(words), codes)
-            own = np.bincount(place, learned, len(keys)).astype(np.uint32)
-            block = (keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
-            ends = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
-            for i in np.flatnonzero(np.diff(ends)):
-                part = slice(ends[i], ends[i + 1])
-                steps = np.diff(keys[part], prepend=np.uint64(0))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([chunk], pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.bool_()), pa.nulls(1, pa.list_(pa.int32())),
-                        pa.nulls(1, pa.int32()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.list_(pa.int64())),
-                        pa.array([i], pa.int32()), pa.array([_planes(steps)], pa.binary()), pa.array([_planes(own[part])], pa.binary()),
+                        pa.array(follows[a : a + m]), pa.array(next_count[a : a + m]),
                     ],
                     names,
                 )
             chunk += 1
 
-    names = ["chunk", "doc_id", "held_out", "codes", "code", "word", "seen", "block", "keys", "own"]
+    names = ["chunk", "doc_id", "held_out", "codes", "code", "word", "seen", "next", "next_count"]
     return docs.select("doc_id", "text", "held_out", "language").mapInArrow(encode, _CHUNK)
 
 
@@ -352,6 +336,10 @@ def _first_counts(rows) -> np.ndarray:
     return np.stack([np.bincount(first, c, 256) for c in _counts(rows).T])
 
 
+def _expected(rows) -> Positions:
+    return expected_or_not(rows.column("word"), rows.column("count").to_numpy(), rows.column("next_count").to_numpy())
+
+
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return slices(batches, "word", 1 << 20)
 
@@ -365,6 +353,7 @@ def count_contexts(words: DataFrame) -> np.ndarray:
         for rows in _parts(batches):
             first += _first_counts(rows)
             count_bits(counters, later_bytes(rows.column("word"), _counts(rows).sum(1).astype(float)))
+            count_bits(counters, _expected(rows))
         count_bits(counters, first_bytes(first))
         for i, block in enumerate(counters.reshape(-1, _BLOCK)):
             if block.any():
@@ -396,6 +385,7 @@ def train(words: DataFrame) -> Model:
         for rows in _parts(batches):
             first += _first_counts(rows)
             learn(own, later_bytes(rows.column("word"), _counts(rows).sum(1).astype(float)), gradient, curvature)
+            learn(own, _expected(rows), gradient, curvature)
         learn(own, first_bytes(first), gradient, curvature)
         # The weight of a task's result is what it has learned from, gate by gate.
         yield pa.RecordBatch.from_arrays(
@@ -433,16 +423,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(r["lang"]) for r in common]).cast("array<string>")
     language = F.coalesce(F.array_position(names, F.col("lang")), F.lit(0)).cast("int")  # 0: any other
     n_languages = len(common) + 1
-    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PAIR_BLOCK_BYTES + 1
-    chunks = stored(chunk_words(docs.withColumn("language", language), n_languages, blocks), "chunked-words")
+    chunks = stored(chunk_words(docs.withColumn("language", language), n_languages), "chunked-words")
     listed = chunks.where("word is not null")
     sums = [F.sum(F.col("seen")[i]).alias(f"after_{i}") for i in range(OPENINGS)]
     sums += [F.sum(F.col("seen")[OPENINGS + i]).alias(f"in_{i}") for i in range(n_languages)]
     with shuffles_removed(spark):
-        words = listed.groupBy("word").agg(*sums).withColumn("count", sum(F.col(f"after_{i}") for i in range(OPENINGS)))
+        summed = listed.groupBy("word").agg(*sums).withColumn("count", sum(F.col(f"after_{i}") for i in range(OPENINGS)))
+        follows = listed.where("next_count > 0").groupBy("word", "next").agg(F.sum("next_count").alias("n")).groupBy("word").agg(F.max(F.struct("n", "next")).alias("best"))
+        words = summed.join(follows, "word", "left").select(*summed.columns, F.coalesce("best.n", F.lit(0)).alias("next_count"), F.coalesce("best.next", F.lit(0)).alias("next"))
         words = stored(words, "corpus-words")
-        pairs = chunks.where("keys is not null").select("chunk", "block", "keys", "own").groupBy("block")
-        followed = stored(pairs.applyInArrow(count_pairs, "chunk long, block int, followed binary"), "pair-counts")
     per_language = [F.coalesce(F.sum(f"in_{i}"), F.lit(0)) for i in range(n_languages)]
     n_tokens, n_distinct, *spoken = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1)), *per_language).first()
     share = (np.array(spoken) + 0.1) / (n_tokens + 0.1 * n_languages)
@@ -452,45 +441,59 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for rows in _parts(batches):
             at = later_bytes(rows.column("word"), np.zeros(rows.num_rows))
             cost = log10_probability(model.value, at, rows.num_rows)
+            ahead = _expected(rows)
+            ahead = Positions(ahead.contexts[:, : rows.num_rows], ahead.byte[: rows.num_rows], ahead.count, ahead.word[: rows.num_rows], 1)
+            hit = np.where(rows.column("next_count").to_numpy() > 0, log10_probability(model.value, ahead, rows.num_rows), -np.inf)
             first, last = _first_byte(rows.column("word")), closings(rows.column("word"))
             # How much likelier the word is in each language than in all: its counts there, smoothed by the language's share.
             spoken = np.stack([rows.column(f"in_{i}").to_numpy() for i in range(n_languages)], 1)
             favour = np.log10((spoken / share + 0.3) / (spoken.sum(1, keepdims=True) + 0.3)).astype(np.float32)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(rows.num_rows + 1, dtype=np.int32) * n_languages), pa.array(favour.ravel()))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("word"), rows.column("count"), pa.array(cost), pa.array((first * OPENINGS + last).astype(np.int32)), pc.binary_length(rows.column("word")), lists],
-                ["word", "count", "cost", "ends", "size", "favour"],
+                [rows.column("word"), rows.column("count"), pa.array(cost), pa.array((first * OPENINGS + last).astype(np.int32)), pc.binary_length(rows.column("word")), lists, rows.column("next"), pa.array(hit)],
+                ["word", "count", "cost", "ends", "size", "favour", "next", "hit"],
             )
 
-    priced = words.mapInArrow(price, "word binary, count long, cost double, ends int, size int, favour array<float>")
+    priced = stored(words.mapInArrow(price, "word binary, count long, cost double, ends int, size int, favour array<float>, next long, hit double"), "word-prices")
+    opening_cost = log10_probability(model.value, first_bytes(np.zeros((OPENINGS, 256))), OPENINGS * 256).reshape(OPENINGS, 256)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        more = np.zeros((OPENINGS, n_languages))
+        for rows in batches:
+            favour = 10.0 ** rows.column("favour").flatten().to_numpy().reshape(-1, n_languages) - 1
+            more += 10 ** (rows.column("cost").to_numpy() + opening_cost[:, rows.column("ends").to_numpy() // OPENINGS]) @ favour
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(more.size, dtype=np.int32)), pa.array(more.ravel())], ["at", "more"])
+
+    # What all words' probabilities add up to after each opening, as each language favours its own.
+    total = np.ones(OPENINGS * n_languages)
+    for row in priced.select("cost", "ends", "favour").mapInArrow(weigh, "at int, more double").groupBy("at").agg(F.sum("more").alias("more")).collect():
+        total[row["at"]] += row["more"]
+    total = np.log10(total).reshape(OPENINGS, n_languages)
     looked_up = listed.select(F.col("chunk").alias("of_chunk"), "code", "word").join(priced, "word")
 
-    def add_up(rows: pa.Table, prices: pa.Table) -> pa.Table:
-        texts = rows.filter(pc.is_null(rows.column("followed")))
-        pairs = rows.filter(pc.is_valid(rows.column("followed"))).sort_by("block")
+    def add_up(texts: pa.Table, prices: pa.Table) -> pa.Table:
         order = np.argsort(prices.column("code").to_numpy())
-        count, cost, ends, size = (prices.column(c).to_numpy()[order] for c in ("count", "cost", "ends", "size"))
+        count, cost, ends, size, follows, hit = (prices.column(c).to_numpy()[order] for c in ("count", "cost", "ends", "size", "next", "hit"))
         favour = prices.column("favour").combine_chunks().flatten().to_numpy().reshape(-1, n_languages)[order]
-        opening_cost = log10_probability(model.value, first_bytes(np.zeros((OPENINGS, 256))), OPENINGS * 256).reshape(OPENINGS, 256)
         base = np.log10((count + 1) / (n_tokens + n_distinct + 1))
         first, closing = np.divmod(ends, OPENINGS)
         lists = texts.column("codes").combine_chunks()
         codes = lists.flatten().to_numpy()
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-        spelled_each = (cost[codes] + opening_cost[openings(codes, bounds, closing), first[codes]]) * np.log(10) + np.log(SPELLED)
-        _, place = distinct_pairs(word_names(prices.column("word").combine_chunks())[order], codes)
-        followed = np.concatenate([_from_planes(p.as_py(), np.uint64) for p in pairs.column("followed")])[place].astype(float)
-        learned = np.repeat(~texts.column("held_out").to_numpy(), np.diff(bounds))
-        with np.errstate(divide="ignore"):
-            followed = np.log(followed - learned)
-        before = np.log(count[np.roll(codes, 1)] - learned + SPELLED)
+        opened = openings(codes, bounds, closing)
+        # Either the expected word, or any word by its spelling.
+        before = np.roll(codes, 1)
+        names = word_names(prices.column("word").combine_chunks())[order].view(np.int64)
+        expected = np.where(follows[before] == names[codes], hit[before] * np.log(10), -np.inf)
+        spelled_each = cost[codes] + opening_cost[opened, first[codes]] + np.log10(1 - 10 ** hit[before])
 
         def per_text(x: np.ndarray) -> np.ndarray:
             return np.add.reduceat(x, bounds[:-1])
 
         length = np.diff(bounds)
         def in_language(i: int) -> np.ndarray:
-            return per_text(np.logaddexp(followed, spelled_each + favour[codes, i] * np.log(10)) - before) / np.log(10)
+            spelled = (spelled_each + favour[codes, i] - total[opened, i]) * np.log(10)
+            return per_text(np.logaddexp(expected, spelled)) / np.log(10)
 
         by_language = np.stack([in_language(i) for i in range(n_languages)], 1) + np.log10(share)
         best = by_language.max(1)
@@ -505,7 +508,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         )
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    texts = chunks.where("codes is not null").select("chunk", "doc_id", "held_out", "codes").unionByName(followed, allowMissingColumns=True)
+    texts = chunks.where("codes is not null").select("chunk", "doc_id", "held_out", "codes")
     return texts.groupBy("chunk").cogroup(looked_up.groupBy("of_chunk")).applyInArrow(add_up, schema)
 
 

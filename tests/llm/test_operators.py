@@ -243,7 +243,7 @@ def test_small_tables_give_all_neighbours(spark, rows, copies):
 def test_text_scores_learn_from_training_texts(spark, nothing):
     chance = random.Random(4)
     words = ["".join(chance.choices("aeinorst", k=chance.randint(2, 6))) for _ in range(200)]
-    texts = [" ".join(chance.choices(words, k=60)) + "." for _ in range(300)] + [None, "", "zzzz qqqq"]
+    texts = [" ".join(chance.choices(words, k=60)) + "." for _ in range(300)] + [None, "", "zzzz qqqq", "long" * 5000]
     table = spark.createDataFrame([(i, t, "en", i % 5 == 0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, held_out boolean")
     scored = context_mixing.score_texts(table).toPandas().set_index("doc_id")
     seen = collections.Counter(w for i, t in enumerate(texts) if i % 5 for w in [*(t or "").split(), ""])
@@ -253,13 +253,32 @@ def test_text_scores_learn_from_training_texts(spark, nothing):
         assert scored.loc[i, "base_score"] == pytest.approx(sum(math.log10((seen[w] + 1) / (total + distinct + 1)) for w in tokens))
         assert scored.loc[i, "n_tokens"] == len(tokens) and scored.loc[i, "train_tokens"] == total
     held = scored[scored["held_out"]]
-    assert (held["score"] < 0).all() and held["bits_per_byte"].mean() < 2.5
+    assert np.isfinite(scored["score"]).all() and (held["score"] < 0).all() and held["bits_per_byte"].mean() < 2.5
     shuffled = spark.createDataFrame([(0, "".join(chance.sample(texts[0], len(texts[0]))), "en", True)], table.schema)
     mixed_up = context_mixing.score_texts(table.where("doc_id > 0").union(shuffled)).where("doc_id = 0").first()
     assert mixed_up["bits_per_byte"] > scored.loc[0, "bits_per_byte"] + 0.5
     assert context_mixing.score_texts(nothing.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_probabilities_of_all_next_bytes_add_up_to_one():
+    import pyarrow as pa
+
+    words = pa.array([b"stone", b"store", b"a", "größe".encode()], pa.binary())
+    count = np.array([5.0, 3.0, 90.0, 1.0])
+    model = context_mixing.Model(np.zeros((context_mixing._STARTS[-1], 2), np.float32), np.full((context_mixing.GATES, context_mixing.CONTEXTS), 0.4), np.zeros((context_mixing.GATES, context_mixing.LEVELS, 2)))
+    at = context_mixing.later_bytes(words, count)
+    context_mixing.count_bits(model.counters, at)
+    context_mixing.learn(model, at, *np.zeros((2, context_mixing.GATES, context_mixing.CONTEXTS)))
+    n = len(at.byte)
+    for i in range(n):
+        every = context_mixing.Positions(np.repeat(at.contexts[:, i : i + 1], 256, 1), np.arange(256), np.zeros(256), np.arange(256))
+        assert (10 ** context_mixing.log10_probability(model, every, 256)).sum() == pytest.approx(1)
+    expected = context_mixing.expected_or_not(words, count, count / 2)
+    assert expected.byte.tolist() == [128] * 4 + [0] * 4
+    both = context_mixing.log10_probability(model, context_mixing.Positions(expected.contexts, expected.byte, expected.count, np.arange(8), 1), 8)
+    assert (10**both).reshape(2, 4).sum(0) == pytest.approx(1)
+
+
 def test_text_scores_tell_the_order_of_words(spark):
     chance = random.Random(6)
     words = ["".join(chance.choices("aeinorst", k=5)) for _ in range(100)]
