@@ -37,7 +37,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +80,22 @@ class Model:
     refined: np.ndarray  # (gate, level, bit)
 
 
+@dataclass
+class SharedCounters:
+    """Counters that were sent to all executors once, packed; :meth:`read` gives them in a task."""
+
+    packed: Broadcast
+
+    @classmethod
+    def send(cls, spark: SparkSession, counters: np.ndarray) -> SharedCounters:
+        planes = np.ascontiguousarray(counters.astype(np.float32).view(np.uint8).reshape(-1, 4).T)
+        return cls(spark.sparkContext.broadcast(zlib.compress(planes.tobytes(), 1)))
+
+    def read(self) -> np.ndarray:
+        planes = np.frombuffer(zlib.decompress(self.packed.value), np.uint8).reshape(4, -1)
+        return np.ascontiguousarray(planes.T).view(np.float32).reshape(-1, 2)
+
+
 def _hash(x: np.ndarray, salt: int) -> np.ndarray:
     x = (x + np.uint64(salt)) * _MIX
     return (x ^ (x >> np.uint64(29))) * _MIX
@@ -372,14 +388,14 @@ def count_contexts(words: DataFrame) -> np.ndarray:
     return counters.reshape(-1, 2)
 
 
-def train(words: DataFrame) -> Model:
+def train(words: DataFrame) -> tuple[Model, SharedCounters]:
     """The mixing model of a word list with its counts: the counters, then one online pass over all words for the rest."""
     spark = words.sparkSession
     model = Model(count_contexts(words), np.full((GATES, CONTEXTS), 1 / CONTEXTS), np.zeros((GATES, LEVELS, 2)))
-    shared = spark.sparkContext.broadcast(model.counters)
+    shared = SharedCounters.send(spark, model.counters)
 
     def one_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Model(shared.value, np.full((GATES, CONTEXTS), 1 / CONTEXTS), np.zeros((GATES, LEVELS, 2)))
+        own = Model(shared.read(), np.full((GATES, CONTEXTS), 1 / CONTEXTS), np.zeros((GATES, LEVELS, 2)))
         gradient, curvature = np.zeros((2, GATES, CONTEXTS))
         first = np.zeros((OPENINGS, 256))
         for rows in _parts(batches):
@@ -403,8 +419,7 @@ def train(words: DataFrame) -> Model:
         weighed, curvature = (np.array(s).reshape(GATES, CONTEXTS) for s in sums[:2])
         model.weights = np.where(curvature > 0, weighed / np.maximum(curvature, 1e-9), 1 / CONTEXTS)
         model.refined = np.array(sums[2]).reshape(GATES, LEVELS, 2)
-    shared.unpersist()
-    return model
+    return model, shared
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -435,15 +450,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
     per_language = [F.coalesce(F.sum(f"in_{i}"), F.lit(0)) for i in range(n_languages)]
     n_tokens, n_distinct, *spoken = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1)), *per_language).first()
     share = (np.array(spoken) + 0.1) / (n_tokens + 0.1 * n_languages)
-    model = spark.sparkContext.broadcast(train(words))
+    trained, counters = train(words)
+    weights, refined = trained.weights, trained.refined
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Model(counters.read(), weights, refined)
         for rows in _parts(batches):
             at = later_bytes(rows.column("word"), np.zeros(rows.num_rows))
-            cost = log10_probability(model.value, at, rows.num_rows)
+            cost = log10_probability(model, at, rows.num_rows)
             ahead = _expected(rows)
             ahead = Positions(ahead.contexts[:, : rows.num_rows], ahead.byte[: rows.num_rows], ahead.count, ahead.word[: rows.num_rows], 1)
-            hit = np.where(rows.column("next_count").to_numpy() > 0, log10_probability(model.value, ahead, rows.num_rows), -np.inf)
+            hit = np.where(rows.column("next_count").to_numpy() > 0, log10_probability(model, ahead, rows.num_rows), -np.inf)
             first, last = _first_byte(rows.column("word")), closings(rows.column("word"))
             # How much likelier the word is in each language than in all: its counts there, smoothed by the language's share.
             spoken = np.stack([rows.column(f"in_{i}").to_numpy() for i in range(n_languages)], 1)
@@ -455,7 +472,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             )
 
     priced = stored(words.mapInArrow(price, "word binary, count long, cost double, ends int, size int, favour array<float>, next long, hit double"), "word-prices")
-    opening_cost = log10_probability(model.value, first_bytes(np.zeros((OPENINGS, 256))), OPENINGS * 256).reshape(OPENINGS, 256)
+    opening_cost = log10_probability(trained, first_bytes(np.zeros((OPENINGS, 256))), OPENINGS * 256).reshape(OPENINGS, 256)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         more = np.zeros((OPENINGS, n_languages))
@@ -464,6 +481,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             more += 10 ** (rows.column("cost").to_numpy() + opening_cost[:, rows.column("ends").to_numpy() // OPENINGS]) @ favour
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(more.size, dtype=np.int32)), pa.array(more.ravel())], ["at", "more"])
 
+    counters.packed.unpersist()
     # What all words' probabilities add up to after each opening, as each language favours its own.
     total = np.ones(OPENINGS * n_languages)
     for row in priced.select("cost", "ends", "favour").mapInArrow(weigh, "at int, more double").groupBy("at").agg(F.sum("more").alias("more")).collect():
