@@ -465,36 +465,37 @@ def score_texts(docs: DataFrame) -> DataFrame:
             # How much likelier the word is in each language than in all: its counts there, smoothed by the language's share.
             spoken = np.stack([rows.column(f"in_{i}").to_numpy() for i in range(n_languages)], 1)
             favour = np.log10((spoken / share + 0.3) / (spoken.sum(1, keepdims=True) + 0.3)).astype(np.float32)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(rows.num_rows + 1, dtype=np.int32) * n_languages), pa.array(favour.ravel()))
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("word"), rows.column("count"), pa.array(cost), pa.array((first * OPENINGS + last).astype(np.int32)), pc.binary_length(rows.column("word")), lists, rows.column("next"), pa.array(hit)],
-                ["word", "count", "cost", "ends", "size", "favour", "next", "hit"],
-            )
+            numbers = np.column_stack([cost, hit, favour]).astype(np.float32)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(rows.num_rows + 1, dtype=np.int32) * numbers.shape[1]), pa.array(numbers.ravel()))
+            ends = first * OPENINGS + last + (pc.binary_length(rows.column("word")).to_numpy().astype(np.int64) << 10)
+            yield pa.RecordBatch.from_arrays([rows.column("word"), rows.column("count"), pa.array(ends), lists, rows.column("next")], ["word", "count", "ends", "prices", "next"])
 
-    priced = stored(words.mapInArrow(price, "word binary, count long, cost double, ends int, size int, favour array<float>, next long, hit double"), "word-prices")
+    # ``ends`` has the size above the first byte and the closing; ``prices``: the spelling, the expected word's bit, and a factor for each language.
+    priced = stored(words.mapInArrow(price, "word binary, count long, ends long, prices array<float>, next long"), "word-prices")
     opening_cost = log10_probability(trained, first_bytes(np.zeros((OPENINGS, 256))), OPENINGS * 256).reshape(OPENINGS, 256)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         more = np.zeros((OPENINGS, n_languages))
         for rows in batches:
-            favour = 10.0 ** rows.column("favour").flatten().to_numpy().reshape(-1, n_languages) - 1
-            more += 10 ** (rows.column("cost").to_numpy() + opening_cost[:, rows.column("ends").to_numpy() // OPENINGS]) @ favour
+            prices = rows.column("prices").flatten().to_numpy().reshape(-1, 2 + n_languages).astype(float)
+            more += 10 ** (prices[:, 0] + opening_cost[:, (rows.column("ends").to_numpy() & 1023) // OPENINGS]) @ (10 ** prices[:, 2:] - 1)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(more.size, dtype=np.int32)), pa.array(more.ravel())], ["at", "more"])
 
     counters.packed.unpersist()
     # What all words' probabilities add up to after each opening, as each language favours its own.
     total = np.ones(OPENINGS * n_languages)
-    for row in priced.select("cost", "ends", "favour").mapInArrow(weigh, "at int, more double").groupBy("at").agg(F.sum("more").alias("more")).collect():
+    for row in priced.select("ends", "prices").mapInArrow(weigh, "at int, more double").groupBy("at").agg(F.sum("more").alias("more")).collect():
         total[row["at"]] += row["more"]
     total = np.log10(total).reshape(OPENINGS, n_languages)
-    looked_up = listed.select(F.col("chunk").alias("of_chunk"), "code", "word").join(priced, "word")
+    with shuffles_removed(spark):
+        looked_up = stored(listed.select(F.col("chunk").alias("of_chunk"), "code", "word").join(priced, "word"), "chunk-prices")
 
     def add_up(texts: pa.Table, prices: pa.Table) -> pa.Table:
         order = np.argsort(prices.column("code").to_numpy())
-        count, cost, ends, size, follows, hit = (prices.column(c).to_numpy()[order] for c in ("count", "cost", "ends", "size", "next", "hit"))
-        favour = prices.column("favour").combine_chunks().flatten().to_numpy().reshape(-1, n_languages)[order]
+        count, ends, follows = (prices.column(c).to_numpy()[order] for c in ("count", "ends", "next"))
+        cost, hit, *favour = prices.column("prices").combine_chunks().flatten().to_numpy().reshape(-1, 2 + n_languages)[order].T.astype(float)
         base = np.log10((count + 1) / (n_tokens + n_distinct + 1))
-        first, closing = np.divmod(ends, OPENINGS)
+        size, (first, closing) = ends >> 10, np.divmod(ends & 1023, OPENINGS)
         lists = texts.column("codes").combine_chunks()
         codes = lists.flatten().to_numpy()
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
@@ -502,7 +503,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         # Either the expected word, or any word by its spelling.
         before = np.roll(codes, 1)
         names = word_names(prices.column("word").combine_chunks())[order].view(np.int64)
-        expected = np.where(follows[before] == names[codes], hit[before] * np.log(10), -np.inf)
+        expected = np.flatnonzero(follows[before] == names[codes])
+        as_expected = hit[before[expected]] * np.log(10)
         spelled_each = cost[codes] + opening_cost[opened, first[codes]] + np.log10(1 - 10 ** hit[before])
 
         def per_text(x: np.ndarray) -> np.ndarray:
@@ -510,8 +512,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
         length = np.diff(bounds)
         def in_language(i: int) -> np.ndarray:
-            spelled = (spelled_each + favour[codes, i] - total[opened, i]) * np.log(10)
-            return per_text(np.logaddexp(expected, spelled)) / np.log(10)
+            log10 = spelled_each + favour[i][codes] - total[opened, i]
+            log10[expected] = np.logaddexp(as_expected, log10[expected] * np.log(10)) / np.log(10)
+            return per_text(log10)
 
         by_language = np.stack([in_language(i) for i in range(n_languages)], 1) + np.log10(share)
         best = by_language.max(1)
