@@ -443,9 +443,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     sums = [F.sum(F.col("seen")[i]).alias(f"after_{i}") for i in range(OPENINGS)]
     sums += [F.sum(F.col("seen")[OPENINGS + i]).alias(f"in_{i}") for i in range(n_languages)]
     with shuffles_removed(spark):
-        summed = listed.groupBy("word").agg(*sums).withColumn("count", sum(F.col(f"after_{i}") for i in range(OPENINGS)))
-        follows = listed.where("next_count > 0").groupBy("word", "next").agg(F.sum("next_count").alias("n")).groupBy("word").agg(F.max(F.struct("n", "next")).alias("best"))
-        words = summed.join(follows, "word", "left").select(*summed.columns, F.coalesce("best.n", F.lit(0)).alias("next_count"), F.coalesce("best.next", F.lit(0)).alias("next"))
+        # Dealt out by word once; both groupings and all counts then stay where they are.
+        pairs = listed.repartition("word").groupBy("word", "next").agg(*sums, F.sum("next_count").alias("n"))
+        names = [f"after_{i}" for i in range(OPENINGS)] + [f"in_{i}" for i in range(n_languages)]
+        words = pairs.groupBy("word").agg(*[F.sum(c).alias(c) for c in names], F.max(F.struct("n", "next")).alias("best"))
+        words = words.select("word", *names, sum(F.col(f"after_{i}") for i in range(OPENINGS)).alias("count"), F.col("best.n").alias("next_count"), F.col("best.next").alias("next"))
         words = stored(words, "corpus-words")
     per_language = [F.coalesce(F.sum(f"in_{i}"), F.lit(0)) for i in range(n_languages)]
     n_tokens, n_distinct, *spoken = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1)), *per_language).first()
