@@ -161,9 +161,10 @@ def kept_lines(text: str | None, keep: bytes | None) -> tuple[list[str], int]:
 
 
 def _with_bitmaps(docs: DataFrame, **rules) -> DataFrame:
-    keyed = docs.withColumn("_doc", row_key("doc_id", "text"))
-    keep = keep_bitmaps(keyed.select(F.col("_doc").alias("doc"), "text"), **rules)
-    return keyed.join(keep.select(F.col("doc").alias("_doc"), F.col("keep").alias("_keep")), "_doc", "left").drop("_doc")
+    """``(row, keep)``: each row of ``docs`` as a struct, whose names can't clash with ours, and its bitmap."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_key("doc_id", "text").alias("doc"))
+    keep = keep_bitmaps(rows.select("doc", "row.text"), **rules)
+    return rows.join(keep, "doc", "left").select("row", "keep")
 
 
 def remove_common_lines(docs: DataFrame, **rules) -> DataFrame:
@@ -172,17 +173,18 @@ def remove_common_lines(docs: DataFrame, **rules) -> DataFrame:
     Documents left without a line have an empty text.
     """
 
+    at = docs.columns.index("text")
+
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = columns.index("text")
         for rows in batches:
-            texts = [
-                t if k is None else "\n".join(kept_lines(t, k)[0]) for t, k in zip(rows.column("text").to_pylist(), rows.column("_keep").to_pylist())
-            ]
-            arrays = [pa.array(texts, rows.schema.field("text").type) if i == at else rows.column(c) for i, c in enumerate(columns)]
-            yield pa.RecordBatch.from_arrays(arrays, columns)
+            *columns, keep = rows.columns
+            texts = [t if k is None else "\n".join(kept_lines(t, k)[0]) for t, k in zip(columns[at].to_pylist(), keep.to_pylist())]
+            columns[at] = pa.array(texts, columns[at].type)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    columns = docs.columns
-    return _with_bitmaps(docs, **rules).select(*columns, "_keep").mapInArrow(rebuild, docs.schema)
+    names = docs.columns
+    columns = [F.col(f"row.`{c}`").alias(f"c{i}") for i, c in enumerate(names)]
+    return _with_bitmaps(docs, **rules).select(*columns, "keep").mapInArrow(rebuild, docs.schema)
 
 
 def common_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +193,7 @@ def common_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             n_lines, n_dropped, sha = [], [], []
-            for text, keep in zip(rows.column("text").to_pylist(), rows.column("_keep").to_pylist()):
+            for text, keep in zip(rows.column("text").to_pylist(), rows.column("keep").to_pylist()):
                 kept, n = kept_lines(text, keep)
                 n_lines.append(n)
                 n_dropped.append(n - len(kept))
@@ -202,4 +204,4 @@ def common_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
 
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
-    return _with_bitmaps(docs).mapInArrow(digest, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
+    return _with_bitmaps(docs).select("row.doc_id", "row.text", "keep").mapInArrow(digest, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")

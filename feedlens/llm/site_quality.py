@@ -132,8 +132,8 @@ def classify(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...] = LEVEL
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are accepted."""
-    kept = classify(docs, labels).where("accepted").select(F.col("doc_id").alias("_accepted")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_accepted")), "left_semi")
+    kept = classify(docs, labels).where("accepted").select("doc_id").distinct()
+    return docs.alias("docs").join(kept.alias("kept"), F.col("docs.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")
 
 
 def classified_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,6 +107,13 @@ def test_common_lines_go(docs, made, nothing, keep_first):
     assert line_dedup.remove_common_lines(nothing).count() == 0
 
 
+def test_extra_columns_may_have_any_name(spark, docs):
+    named = docs.select("doc_id", "text", "lang", "source", *[F.lit(i).alias(c) for i, c in enumerate(("_doc", "_keep", "_accepted", "doc", "keep", "row", "c0", "a.b"))])
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    for kept in (line_dedup.remove_common_lines(named), site_quality.accepted_documents(named, labels)):
+        assert kept.columns == named.columns and {tuple(r)[4:] for r in kept.collect()} == {tuple(range(8))}
+
+
 def test_simhash_links_against_brute_force(docs, made, nothing):
     rows = simhash.near_duplicates(docs).toPandas()
     assert rows.set_index("doc_id")["fp"].to_dict()[made[-1][0]] % 2**64 == simhash.fingerprint(made[-1][1])
