@@ -7,7 +7,7 @@ the job's docstring.
 
 from __future__ import annotations
 
-from feedlens.plans import analyses, backfill, backlog, capture_log, compaction, history, ingest, models, poll, sketches, topics
+from feedlens.plans import analyses, backfill, backlog, capture_log, compaction, history, ingest, models, poll, sketches, topics, upkeep
 from feedlens.streaming import feeds
 
 JOBS = {
@@ -77,6 +77,7 @@ JOBS = {
     "story_score_forecast": models.story_score_forecast,
     "keyword_burst_model": models.keyword_burst_model,
     "domain_point_share": history.domain_point_share,
+    "daily_digest": history.daily_digest,
     "submission_time_outcomes": history.submission_time_outcomes,
     "keyword_spike_sources": analyses.keyword_spike_sources,
     "keyword_first_spike": backfill.keyword_first_spike,
@@ -84,6 +85,8 @@ JOBS = {
     "comment_reply_depth": backlog.comment_reply_depth,
     "catch_up_backlog": backlog.catch_up_backlog,
     "compact_stores": compaction.compact_stores,
+    "audit_stores": upkeep.audit_stores,
+    "retract_poll": upkeep.retract_poll,
     "discussion_topics": topics.discussion_topics,
     "run_poll": poll.run_poll_job,
     "gold_rerun_insert_if_absent": poll.gold_rerun_insert_if_absent,

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.config import DEFAULT_AS_OF, RECENT_HOURS
+from feedlens.config import DEFAULT_AS_OF, RECENT_HOURS, TOP_N
 from feedlens.operators import keywords as kw
 from feedlens.operators import ranking, series
 from feedlens.operators import velocity as vel
@@ -226,6 +226,44 @@ def domain_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _story_days():
+    """Each story's days in order."""
+    return Window.partitionBy("story_id").orderBy("day")
+
+
+def _day_gain():
+    """Points a story gained on a day, from its ``first`` and ``last`` score of each day."""
+    return F.greatest(F.col("last") - F.coalesce(F.lag("last").over(_story_days()), "first"), F.lit(0))
+
+
+def daily_digest(spark: SparkSession, tables_dir: str, stories: int = TOP_N, keywords: int = TOP_N) -> DataFrame:
+    """Per UTC day, the stories that gained most points, and the commonest keywords of what was said about them that day.
+
+    Gains are those of :func:`domain_point_share`; stories that gained nothing are left out.  ``comments`` are those
+    written on the day, whenever they were first seen.  Only comments on a day's leading stories are split into words.
+    """
+    t = FeedTables(spark, tables_dir)
+    daily = t.story_snapshots.groupBy("story_id", F.to_date("polled_at").alias("day")).agg(
+        F.min_by("score", _order()).cast("bigint").alias("first"),
+        F.max_by("score", _order()).cast("bigint").alias("last"),
+        F.max_by(F.struct("title", "url"), _order()).alias("shown"),
+    )
+    gains = daily.select("day", "story_id", "shown", _day_gain().alias("points")).where("points > 0")
+    leading = ranking.top_n(gains, [F.desc("points"), F.asc("story_id")], stories, partition_by=["day"])
+
+    said = t.comments.select("story_id", F.to_date("submitted_at").alias("day"), "text").join(leading.select("day", "story_id"), ["day", "story_id"])
+    comments = said.groupBy("day", "story_id").agg(F.count("*").alias("comments"))
+    tokens = kw.remove_stopwords(kw.tokenize(said), kw.load_stopwords(spark, t.extra_stopwords))
+    counts = tokens.groupBy("day", "story_id", "keyword").agg(F.count("*").alias("n"))
+    common = ranking.top_n(counts, [F.desc("n"), F.asc("keyword")], keywords, partition_by=["day", "story_id"])
+    listed = common.groupBy("day", "story_id").agg(F.array_sort(F.collect_list(F.struct("rank", "keyword")))["keyword"].alias("keywords"))
+    told = leading.join(comments, ["day", "story_id"], "left").join(listed, ["day", "story_id"], "left")
+    return told.select(
+        "day", F.col("rank").cast("int").alias("rank"), "story_id", "shown.title", "shown.url", "points",
+        F.coalesce("comments", F.lit(0)).cast("bigint").alias("comments"), F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
+    )
+
+
 def domain_point_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and domain: stories polled, points they gained, and the share of all points gained that day.
 
@@ -239,12 +277,7 @@ def domain_point_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max_by("score", _order()).cast("bigint").alias("last"),
         F.max_by("domain", F.when(F.col("domain").isNotNull(), _order())).alias("domain"),
     )
-    days = Window.partitionBy("story_id").orderBy("day")
-    gains = daily.select(
-        "day",
-        F.last("domain", ignorenulls=True).over(days).alias("domain"),
-        F.greatest(F.col("last") - F.coalesce(F.lag("last").over(days), "first"), F.lit(0)).alias("gain"),
-    )
+    gains = daily.select("day", F.last("domain", ignorenulls=True).over(_story_days()).alias("domain"), _day_gain().alias("gain"))
     per_domain = gains.groupBy("day", "domain").agg(F.count(F.lit(1)).alias("stories"), F.sum("gain").alias("points"))
     per_day = per_domain.groupBy("day").agg(F.sum("points").alias("day_points"))
     share = F.when(F.col("day_points") > 0, F.col("points") / F.col("day_points"))
