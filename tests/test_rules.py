@@ -295,7 +295,7 @@ def test_response_checks_and_listing_paths(spark):
     assert [(r["story_id"], r["rank"]) for r in stories.collect()] == [(11, 1)]
     kids = responses.expand_comments(stories, items)
     assert [(r["kid_pos"], r["comment_id"]) for r in kids.collect()] == [(1, 21)]
-    captured = responses.capture_rows(stories, items).orderBy("ingest_seq").collect()
+    captured = responses.capture_rows(stories, items, {r["poll_id"]: 1 for r in stories.collect()}).orderBy("ingest_seq").collect()
     assert [(r["entity_type"], r["entity_id"]) for r in captured] == [("story", 11), ("comment", 21)]
 
 
