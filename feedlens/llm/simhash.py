@@ -144,6 +144,28 @@ def _keys(fp, radius: int, parts: int):
     return F.array(*[F.struct(F.lit(i).alias("choice"), fp.bitwiseAND(F.lit(m).cast("long")).alias("bits")) for i, m in enumerate(signed)])
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Batches sorted by ``group`` as tables that split no group, each given out once ``rows`` rows are held.
+
+    What is held never exceeds ``rows`` rows, a batch and one group.
+    """
+    held: list[pa.RecordBatch] = []
+    n = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if n + batch.num_rows > rows:
+            groups = batch.column("group").to_numpy()
+            last = int(np.searchsorted(groups, groups[-1]))  # this group may go on in the next batch
+            if last or (held and groups[0] != held[-1].column("group")[-1].as_py()):
+                yield pa.Table.from_batches([*held, batch.slice(0, last)])
+                held, n, batch = [], 0, batch.slice(last)
+        held.append(batch)
+        n += batch.num_rows
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def near_links(distinct: DataFrame, radius: int = RADIUS, parts: int = PARTS, tile: int = TILE) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints (``fp``, no repeats) within ``radius`` bits of each other.
 
@@ -163,24 +185,11 @@ def near_links(distinct: DataFrame, radius: int = RADIUS, parts: int = PARTS, ti
     placed = placed.select(group.alias("group"), "fp", side.cast("int").alias("side"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # whole keys are compared together; a key may cross batches
-        rows = 0
-
-        def links(table: pa.Table) -> pa.RecordBatch:
+        for table in whole_groups(batches, 4 * tile):
             fp = table.column("fp").to_numpy()
             root = near_groups(table.column("group").to_numpy(), fp.view(np.uint64), table.column("side").to_numpy(), radius)
             linked = np.flatnonzero(root != np.arange(len(root)))
-            return pa.RecordBatch.from_arrays([pa.array(fp[linked]), pa.array(fp[root[linked]])], ["a", "b"])
-
-        for batch in batches:
-            if batch.num_rows and held and rows > 4 * tile and batch.column("group")[0] != held[-1].column("group")[-1]:
-                yield links(pa.Table.from_batches(held))
-                held, rows = [], 0
-            if batch.num_rows:
-                held.append(batch)
-                rows += batch.num_rows
-        if held:
-            yield links(pa.Table.from_batches(held))
+            yield pa.RecordBatch.from_arrays([pa.array(fp[linked]), pa.array(fp[root[linked]])], ["a", "b"])
 
     return placed.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a long, b long")
 

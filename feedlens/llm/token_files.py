@@ -34,8 +34,8 @@ def token_table(docs: DataFrame, tokenizer_json: str, splits_on: str, end_id: in
     """Write every document's ids, each list closed by ``end_id``, in ascending ``doc_id`` order.
 
     Returns the table read back: ``doc_id``, ``file_part`` (parts are in
-    document order), ``part_start`` (ids before the document in its part) and
-    ``ids``.  A null or empty text gives the end id alone; rows with the same
+    document order), ``part_start`` (ids before the document in its part),
+    ``n_tokens`` (how many ids it has) and ``ids``.  A null or empty text gives the end id alone; rows with the same
     ``doc_id`` each keep a list of their own; null ids come first.
     """
 
@@ -51,22 +51,33 @@ def token_table(docs: DataFrame, tokenizer_json: str, splits_on: str, end_id: in
                     rows.column("doc_id").cast(pa.int64()),
                     pa.array(np.full(rows.num_rows, part, np.int32)),
                     pa.array(before + bounds[:-1]),
+                    pa.array(np.diff(bounds).astype(np.int64)),
                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(closed.astype(np.int32))),
                 ],
-                ["doc_id", "file_part", "part_start", "ids"],
+                ["doc_id", "file_part", "part_start", "n_tokens", "ids"],
             )
             before += int(bounds[-1])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    return stored(ordered.mapInArrow(encode, "doc_id long, file_part int, part_start long, ids array<int>"), purpose, **LAYOUT)
+    return stored(ordered.mapInArrow(encode, "doc_id long, file_part int, part_start long, n_tokens long, ids array<int>"), purpose, **LAYOUT)
 
 
 def part_offsets(table: DataFrame) -> DataFrame:
-    """Ids before each part, from the two narrow columns and one row per part."""
-    last = table.groupBy("file_part").agg(F.max(F.struct("part_start", F.size("ids").alias("n"))).alias("last"))
-    total = F.col("last.part_start") + F.col("last.n")
-    before = F.sum(total).over(Window.orderBy("file_part")) - total
-    return last.select("file_part", before.alias("part_offset"))
+    """Ids before each part, from the written counts alone and one row per part."""
+    parts = table.groupBy("file_part").agg(F.sum("n_tokens").alias("n"))
+    before = F.sum("n").over(Window.orderBy("file_part")) - F.col("n")
+    return parts.select("file_part", before.alias("part_offset"))
+
+
+def token_counts(table: DataFrame) -> DataFrame:
+    """Per stored document: its place among all ids and its count of ids, without reading the ids."""
+    return _placed(table.select("doc_id", "file_part", "part_start", "n_tokens"), table)
+
+
+def _placed(rows: DataFrame, table: DataFrame) -> DataFrame:
+    start = (F.col("part_offset") + F.col("part_start")).alias("start")
+    rest = [c for c in rows.columns if c not in ("doc_id", "file_part", "part_start")]
+    return rows.join(F.broadcast(part_offsets(table)), "file_part").select("doc_id", start, *rest)
 
 
 def token_digests(table: DataFrame) -> DataFrame:
@@ -78,15 +89,10 @@ def token_digests(table: DataFrame) -> DataFrame:
             bounds = np.asarray(lists.offsets)
             ids = np.asarray(lists.values)  # 32-bit numbers, little-endian in memory
             crc = [zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c) for c in ("doc_id", "file_part", "part_start")), pa.array(np.diff(bounds).astype(np.int64)), pa.array(crc, pa.int64())],
-                ["doc_id", "file_part", "part_start", "n_tokens", "ids_crc32"],
-            )
+            kept = ["doc_id", "file_part", "part_start", "n_tokens"]
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), pa.array(crc, pa.int64())], [*kept, "ids_crc32"])
 
-    digests = table.mapInArrow(digest, "doc_id long, file_part int, part_start long, n_tokens long, ids_crc32 long")
-    return digests.join(F.broadcast(part_offsets(table)), "file_part").select(
-        "doc_id", (F.col("part_offset") + F.col("part_start")).alias("start"), "n_tokens", "ids_crc32"
-    )
+    return _placed(table.mapInArrow(digest, "doc_id long, file_part int, part_start long, n_tokens long, ids_crc32 long"), table)
 
 
 def write_and_read_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -63,6 +63,10 @@ def test_token_files_round_trip(docs, made, nothing):
     assert {r["doc_id"]: r["ids"] for r in table.collect()} == {i: [*encoder.encode(t or "", add_special_tokens=False).ids, 0] for i, t, *_ in made}
     rows = token_files.token_digests(table).orderBy("doc_id").collect()
     assert [r["start"] for r in rows] == np.cumsum([0, *(r["n_tokens"] for r in rows[:-1])]).tolist()
+    counts = token_files.token_counts(table)
+    assert {tuple(r) for r in counts.collect()} == {(r["doc_id"], r["start"], r["n_tokens"]) for r in rows}
+    read = re.findall(r"ReadSchema: (\S+)", counts._jdf.queryExecution().executedPlan().toString())
+    assert read and not any("ids" in columns for columns in read)
     assert token_files.token_digests(token_files.token_table(nothing, text, "leading space", 0)).count() == 0
 
 
@@ -114,6 +118,19 @@ def test_extra_columns_may_have_any_name(spark, docs):
         assert kept.columns == named.columns and {tuple(r)[4:] for r in kept.collect()} == {tuple(range(8))}
 
 
+def test_large_groups_are_compared_one_after_another():
+    import pyarrow as pa
+
+    groups = np.repeat([-5, 1, 2, 3, 9], [700, 1, 650, 30, 900])
+    for size, steps in ((1, 3), (64, 3), (650, 3), (5000, 2)):
+        batches = [pa.RecordBatch.from_arrays([pa.array(groups[i : i + size])], ["group"]) for i in range(0, len(groups), size)]
+        tables = [t.column("group").to_pylist() for t in simhash.whole_groups(iter(batches), 600)]
+        assert [g for t in tables for g in t] == groups.tolist()
+        assert all(a[-1] != b[0] for a, b in zip(tables, tables[1:]))
+        assert len(tables) >= steps and max(map(len, tables)) <= 600 + size + 900
+    assert not list(simhash.whole_groups(iter([]), 600))
+
+
 def test_simhash_links_against_brute_force(docs, made, nothing):
     rows = simhash.near_duplicates(docs).toPandas()
     assert rows.set_index("doc_id")["fp"].to_dict()[made[-1][0]] % 2**64 == simhash.fingerprint(made[-1][1])
