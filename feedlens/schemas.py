@@ -99,11 +99,8 @@ TABLE_SCHEMAS["poll_log"] = POLL_LOG
 KEYWORD_TOTALS = _struct(("keyword", _S), ("occurrences", _L), ("comments", _L), ("last_at", _TS))
 DOMAIN_TOTALS = _struct(("domain", _S), ("snapshots", _L), ("stories", _L), ("last_polled_at", _TS))
 DOMAIN_TOTAL_DELTAS = _struct(("domain", _S), ("snapshots", _L), ("stories", _L), ("last_polled_at", _TS))
-DOMAIN_STORIES = _struct(("domain", _S), ("story_id", _L))
 # Entries into the head of the top listing, as announced; a later batch's row for an item corrects earlier ones.
 TOP_STORY_ENTRIES = _struct(("item_id", _L), ("poll_id", _S), ("entered_at", _TS), ("rank", _I), ("title", _S), ("announced_in", _L))
 TABLE_SCHEMAS["top_story_entries"] = TOP_STORY_ENTRIES
 TABLE_SCHEMAS["keyword_totals"] = KEYWORD_TOTALS
 TABLE_SCHEMAS["domain_total_deltas"] = DOMAIN_TOTAL_DELTAS
-TABLE_SCHEMAS["domain_stories"] = DOMAIN_STORIES
-TABLE_KEYS["domain_stories"] = ("domain", "story_id")

@@ -18,10 +18,12 @@ REQUIRED_CONF = {
 
 # Settings recommended for the jobs: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at runtime, and splits skewed partitions.
+# The state of streams is kept on disk instead of in the executors' heaps.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
