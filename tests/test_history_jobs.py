@@ -66,3 +66,13 @@ def test_compacting_again_changes_nothing(spark, scratch):
     assert again == {(store, day, after, after) for store, day, _, after in first}
     assert not set(earlier.inputFiles()) & set(store.read("comments").inputFiles())
     assert earlier.count() == store.read("comments").count()  # readers of the old folders go on
+
+
+def test_texts_of_rare_keywords_take_the_topics_of_texts_that_share_them(spark):
+    rows = [
+        ("a", ["common", "rare"], [0.75, 0.25]), ("b", ["common", "rare", "rare"], [0.25, 0.75]), ("c", ["common", "odd"], [0.5, 0.5]), ("d", ["common"], [1.0, 0.0]),
+        ("e", ["rare", "odd", "own"], [0.0, 0.0]), ("f", ["odd"], [0.0, 0.0]), ("g", ["alone"], [0.0, 0.0]),
+    ]
+    texts = spark.createDataFrame([(i, T.date(), words, parts) for i, words, parts in rows], "text_id string, day date, keywords array<string>, parts array<double>")
+    parts = {r["text_id"]: r["parts"] for r in topics.placed_texts(texts, 2).collect()}
+    assert parts == {**{i: p for i, _, p in rows[:4]}, "e": [0.5, 0.5], "f": [0.5, 0.5], "g": [0.625, 0.375]}
