@@ -91,10 +91,18 @@ def retract_poll(spark: SparkSession, tables_dir: str, poll_id: str | None = Non
     return retract(store, poll_id)
 
 
+def _sorted_join(left: DataFrame, right: DataFrame, on, how: str) -> DataFrame:
+    """A join that sorts both sides.
+
+    Stores compress well, so their files look small enough to be sent whole to every task, through the driver; their rows are not.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def _faults(stored: DataFrame, valid: DataFrame, store: str, key: str, columns: list[str]) -> DataFrame:
     """Rows of ``stored`` that have no valid capture in their poll, or another one; both sides have ``key`` and ``poll_id``."""
     captured = valid.select(F.col(key).alias("k"), F.col("poll_id").alias("p"), F.struct(*columns).alias("captured"))
-    joined = stored.join(captured, (F.col(key) == F.col("k")) & (F.col("poll_id") == F.col("p")), "left")
+    joined = _sorted_join(stored, captured, (F.col(key) == F.col("k")) & (F.col("poll_id") == F.col("p")), "left")
     unequal = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"captured.{c}")), c) for c in sorted(columns)]))
     unbacked = F.col("k").isNull()
     checked = joined.select(
@@ -119,8 +127,8 @@ def audit(bronze: DataFrame, snapshots: DataFrame, comments: DataFrame) -> DataF
     written = silver.typed_comments(first).drop("ingest_seq").withColumn("poll_id", F.col("first_poll_id"))
 
     empty = F.array().cast("array<string>").alias("fields")
-    lost = stories.join(snapshots, ["story_id", "poll_id"], "left_anti").select(F.lit("story_snapshots").alias("store"), F.col("story_id").alias("id"), "poll_id", F.lit("missing").alias("issue"), empty)
-    unseen = written.join(comments, "comment_id", "left_anti").groupBy("comment_id").agg(F.min_by("poll_id", F.struct("first_seen_at", "poll_id")).alias("poll_id"))
+    lost = _sorted_join(stories, snapshots, ["story_id", "poll_id"], "left_anti").select(F.lit("story_snapshots").alias("store"), F.col("story_id").alias("id"), "poll_id", F.lit("missing").alias("issue"), empty)
+    unseen = _sorted_join(written, comments, "comment_id", "left_anti").groupBy("comment_id").agg(F.min_by("poll_id", F.struct("first_seen_at", "poll_id")).alias("poll_id"))
     lost = lost.unionByName(unseen.select(F.lit("comments").alias("store"), F.col("comment_id").alias("id"), "poll_id", F.lit("missing").alias("issue"), empty))
 
     stored = snapshots.join(polls, "poll_id", "left_semi")

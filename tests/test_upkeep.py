@@ -39,6 +39,13 @@ def test_audit_names_each_fault(spark):
     ]
 
 
+def test_an_audit_never_sends_a_store_whole_to_every_task(spark):
+    log = _log(spark)
+    plan = upkeep.audit(log, silver.normalise_stories(log), silver.normalise_comments(log))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") >= 4
+    assert "LeftOuter, BuildRight" not in plan and "LeftAnti, BuildRight" not in plan
+
+
 def _state(store):
     tables = {name: store.read(name) for name in ("bronze_items", "story_snapshots", "comments")}
     return {name: rows(df.toPandas(), df.columns) for name, df in tables.items()}
