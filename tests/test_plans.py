@@ -40,3 +40,8 @@ def test_time_windows_reach_the_parquet_scan(spark):
 def test_latest_per_story_limits_before_its_shuffle(spark):
     plan = plan_of(analyses.latest_snapshot_per_story(spark, data_dir("sf0.01")))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_the_velocity_history_shuffles_snapshots_and_not_their_polls(spark):
+    plan = plan_of(backfill.gold_backfill_velocity(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(") == plan.count("Exchange hashpartitioning(story_id") == 1
