@@ -45,3 +45,10 @@ def test_latest_per_story_limits_before_its_shuffle(spark):
 def test_the_velocity_history_shuffles_snapshots_and_not_their_polls(spark):
     plan = plan_of(backfill.gold_backfill_velocity(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning(") == plan.count("Exchange hashpartitioning(story_id") == 1
+
+
+def test_the_keyword_history_shuffles_sums_per_keyword_and_poll(spark):
+    plan = plan_of(backfill.keyword_first_spike(spark, data_dir("sf0.001")))
+    assert "Exchange hashpartitioning(keyword" in plan
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning(keyword" in line]
+    assert not any("live_from" in line or "live_to" in line for line in shuffled)
