@@ -41,7 +41,10 @@ def discussion_topics(spark: SparkSession, tables_dir: str, topics: int = TOPICS
     vocabulary = CountVectorizer(inputCol="keywords", outputCol="features", vocabSize=VOCABULARY, minDF=2).fit(kept)
     counted = vocabulary.transform(kept)
     model = LDA(k=topics, maxIter=20, seed=SEED).fit(counted)
-    learned = model.transform(counted).select("text_id", "day", "keywords", vector_to_array("topicDistribution").alias("parts"))
+    # Placing a text is the dearest step, and what follows reads the parts several times.
+    parts_folder = fresh_folder(spark, "topic-parts")
+    model.transform(counted).select("text_id", "day", "keywords", vector_to_array("topicDistribution").alias("parts")).write.parquet(parts_folder)
+    learned = spark.read.parquet(parts_folder)
     spread = placed_texts(learned, topics).withColumn("n", F.size("keywords"))
     strongest = F.array_position("parts", F.array_max("parts")) - 1
     by_topic = spread.select("day", "n", strongest.alias("strongest"), F.posexplode("parts").alias("topic", "part"))
