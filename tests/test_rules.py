@@ -2,11 +2,12 @@
 
 import datetime as dt
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import extract_domain
+from feedlens.functions.text import WORD_SEPARATORS, cleaned_words, extract_domain
 from feedlens.operators import domains as dom
 from feedlens.operators import keywords as kw
 from feedlens.operators import ranking, responses, silver
@@ -334,3 +335,17 @@ def test_retried_batch_replaces_its_own_rows(spark, scratch):
     assert store.insert_if_absent(rows, "comments", batch="b1").count == 1
     assert store.insert_if_absent(rows, "comments", batch="b1").count == 1
     assert store.read("comments").count() == 1
+
+
+def test_cleaning_long_texts_costs_little_more_than_splitting_them(spark):
+    texts = spark.range(0, 4000, 1, 8).select(F.concat(F.col("id").cast("string"), F.repeat(F.lit("Plain words, real-time (C++) "), 200)).alias("text"))
+
+    def seconds(words):
+        taken = []
+        for _ in range(3):
+            start = time.perf_counter()
+            texts.select(F.size(words)).write.format("noop").mode("overwrite").save()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(cleaned_words(F.col("text"))) < 5 * seconds(F.split(F.lower("text"), WORD_SEPARATORS))
