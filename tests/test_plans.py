@@ -3,7 +3,9 @@
 import pytest
 
 from datasets import data_dir
+from feedlens.operators import responses, silver
 from feedlens.plans import analyses, backfill, capture_log, history
+from feedlens.sources.tables import FeedTables
 
 
 def plan_of(df) -> str:
@@ -52,3 +54,12 @@ def test_the_keyword_history_shuffles_sums_per_keyword_and_poll(spark):
     assert "Exchange hashpartitioning(keyword" in plan
     shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning(keyword" in line]
     assert not any("live_from" in line or "live_to" in line for line in shuffled)
+
+
+def test_filters_on_what_payloads_hold_do_not_parse_them_again(spark):
+    tables = FeedTables(spark, data_dir("sf0.001"))
+    captured = silver.rejects(silver.classify(tables.bronze_items, "comment"))
+    landed = responses.response_rejects(tables.response_backlog)
+    for rejected in (captured, landed):
+        filters = [line for line in plan_of(rejected).splitlines() if "Filter " in line]
+        assert filters and not any("parseJson" in line for line in filters)
