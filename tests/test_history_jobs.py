@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from datasets import data_dir
 from feedlens.plans import backfill, backlog, compaction, topics
 from feedlens.plans.store import FeedStore
+from feedlens.operators import keywords
 from feedlens.operators import responses as R
 
 T = dt.datetime(2026, 11, 30, 12, tzinfo=dt.timezone.utc)
@@ -50,6 +51,15 @@ def test_first_spike_is_the_earliest_positive_poll(spark):
     assert len(got) > 0 and sorted(got) == sorted(expected)
 
 
+def test_a_word_changes_a_poll_once_however_many_texts_hold_it(spark):
+    written = T - dt.timedelta(hours=1)
+    snapshots = [(1, "p0", T, "Zebra", written), (1, "p1", T + dt.timedelta(days=2), "Zebra", written)]
+    stories = spark.createDataFrame(snapshots, "story_id long, poll_id string, polled_at timestamp, title string, submitted_at timestamp")
+    comments = spark.createDataFrame([("The parser, a parser", written, T)] * 50, "text string, submitted_at timestamp, first_seen_at timestamp")
+    changes = backfill.keyword_changes(stories, comments, keywords.load_stopwords(spark), backfill.store_polls(stories, T + dt.timedelta(days=9)))
+    assert sorted(tuple(r) for r in changes.where("keyword != 'zebra'").collect()) == [("parser", 0, 100, 0), ("parser", 1, -100, 100)]
+
+
 def test_topic_shares_of_a_day_add_up(spark):
     out = topics.discussion_topics(spark, data_dir("sf0.001"), topics=4).cache()
     assert out.select("topic").distinct().count() == 4
