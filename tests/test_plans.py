@@ -1,5 +1,7 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import re
+
 import pytest
 
 from datasets import data_dir
@@ -56,6 +58,13 @@ def test_the_keyword_history_shuffles_sums_per_keyword_and_poll(spark):
     assert not any("live_from" in line or "live_to" in line for line in shuffled)
 
 
+def test_first_spikes_count_words_where_their_texts_are(spark):
+    plan = plan_of(backfill.keyword_first_spike(spark, data_dir("sf0.001")))
+    assert re.search(r"Exchange hashpartitioning\(enters#\d+L, ages#\d+L, leaves#\d+L", plan)
+    assert re.search(r"HashAggregate\(keys=\[keyword#\d+, enters#\d+L, ages#\d+L, leaves#\d+L", plan)
+    assert not re.search(r"Exchange hashpartitioning\(keyword#\d+, enters#", plan)
+
+
 def test_filters_on_what_payloads_hold_do_not_parse_them_again(spark):
     tables = FeedTables(spark, data_dir("sf0.001"))
     captured = silver.rejects(silver.classify(tables.bronze_items, "comment"))
