@@ -60,6 +60,23 @@ def test_a_word_changes_a_poll_once_however_many_texts_hold_it(spark):
     assert sorted(tuple(r) for r in changes.where("keyword != 'zebra'").collect()) == [("parser", 0, 100, 0), ("parser", 1, -100, 100)]
 
 
+def test_a_title_changes_counts_only_where_it_changes_or_goes_missing(spark):
+    written = T - dt.timedelta(hours=1)
+    # Made-up polls, in days after the first: the title stays for two more, then changes; nothing is seen for eight days.
+    seen = [(0, "Zebra"), (0.1, "Zebra"), (0.2, "Zebra"), (0.3, "Parser"), (8.3, "Parser")]
+    rows = [(1, f"p{i}", T + dt.timedelta(days=d), title, written) for i, (d, title) in enumerate(seen)]
+    others = [(2, f"q{d}", T + dt.timedelta(days=d), "", written) for d in (7.4, 9)]
+    stories = spark.createDataFrame(rows + others, "story_id long, poll_id string, polled_at timestamp, title string, submitted_at timestamp")
+    comments = spark.createDataFrame([], "text string, submitted_at timestamp, first_seen_at timestamp")
+    clock = backfill.store_polls(stories, T + dt.timedelta(days=20))
+    changes = backfill.keyword_changes(stories, comments, keywords.load_stopwords(spark), clock)
+    entered = changes.where("recent_count > 0 and keyword = 'zebra'").select("n").collect()
+    assert [r.n for r in entered] == [0]
+    totals = changes.groupBy("keyword", "n").agg(F.sum(F.col("recent_count") + F.col("baseline_count")).alias("texts")).where("texts != 0")
+    # Polls 4 (day 7.4), 5 (day 8.3) and 6 (day 9): the second title has left the week at 4 and is back from 5.
+    assert sorted(tuple(r) for r in totals.collect()) == [("parser", 3, 1), ("parser", 4, -1), ("parser", 5, 1), ("zebra", 0, 1), ("zebra", 3, -1)]
+
+
 def test_topic_shares_of_a_day_add_up(spark):
     out = topics.discussion_topics(spark, data_dir("sf0.001"), topics=4).cache()
     assert out.select("topic").distinct().count() == 4
